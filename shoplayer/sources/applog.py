@@ -51,16 +51,18 @@ def to_millis(v: Column) -> Column:
     return F.when(v < F.lit(SECONDS_LIMIT), v * F.lit(1000)).otherwise(v)
 
 
-def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE, with_rid: bool = True) -> DataFrame:
     """Parse each non-null line; keeps the raw columns and adds ``is_dirty`` and record fields.
 
     Added columns: ``rid`` (a row identity assigned at the scan, used only to
     pick one of several identical rows), ``is_dirty``, ``rec`` (the parsed
     record, null when dirty), ``ts_int`` (top-level ts as an integer, no unit
     conversion), ``event_ms`` (ts in millis), ``mid`` and ``day`` (the event's
-    calendar day in ``zone``).
+    calendar day in ``zone``).  Streams pass ``with_rid=False``.
     """
-    lines = app_log.where(F.col("line").isNotNull()).withColumn("rid", F.monotonically_increasing_id())
+    lines = app_log.where(F.col("line").isNotNull())
+    if with_rid:
+        lines = lines.withColumn("rid", F.monotonically_increasing_id())
     wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":1}}]'))
     arr = F.from_json(wrapped, T.ArrayType(RECORD), JSON_OPTIONS)
     parsed = lines.withColumn("_arr", arr)
