@@ -14,9 +14,14 @@ LOG_SCHEMA = "file_name string, received_at timestamp, line string"
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, files_per_trigger: int | None = None,
-                fmt: str = "parquet") -> DataFrame:
-    """New files under ``path`` as a stream; each micro-batch takes up to ``files_per_trigger`` files."""
+                fmt: str = "parquet", name_filter: str | None = None) -> DataFrame:
+    """New files under ``path`` as a stream; each micro-batch takes up to ``files_per_trigger`` files.
+
+    ``name_filter`` keeps only files whose name matches the glob.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.load(path)
