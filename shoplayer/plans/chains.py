@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shoplayer.operators import moderation, trade, traffic, windows
 from shoplayer.plans import dim_jobs, ods_jobs
-from shoplayer.session import new_run_dir
+from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import read_table
 from shoplayer.sources.topics import read_serving, read_topic, write_serving, write_topic
@@ -36,9 +36,13 @@ def ingest_log(spark: SparkSession, log_dir: str, raw_topic: str, checkpoint: st
     upserts.start_log_ingest(source, raw_topic, checkpoint).awaitTermination()
 
 
-def run_log_job(spark: SparkSession, raw_topic: str, out: str) -> None:
-    """Stage 2: parse, quarantine, repair ``is_new`` by event time, and write every branch topic."""
-    parsed = applog.parse_records(spark.read.parquet(raw_topic))
+def run_log_job(spark: SparkSession, raw_lines: DataFrame, out: str) -> None:
+    """Stage 2: parse, quarantine, repair ``is_new`` by event time, and write every branch topic.
+
+    The parsed log is written once and read by both the device pass and the
+    split, instead of being parsed twice.
+    """
+    parsed = materialize(applog.parse_records(raw_lines), spark, "parsed-log")
     devices = traffic.first_days(parsed).withColumnRenamed("_fmid", "mid")
     upserts.branch_rows(parsed, devices).write.mode("overwrite").partitionBy("branch").parquet(out)
 
@@ -64,7 +68,7 @@ def traffic_summary_chain(spark: SparkSession, base: str) -> DataFrame:
     """Raw log topic, log job topics, traffic summary; returns the serving table."""
     run = new_run_dir(spark, "traffic-chain")
     ingest_log(spark, base, f"{run}/raw_log", f"{run}/ingest_checkpoint", name_filter="app_log.parquet")
-    run_log_job(spark, f"{run}/raw_log", f"{run}/log_topics")
+    run_log_job(spark, spark.read.parquet(f"{run}/raw_log"), f"{run}/log_topics")
     summary = windows.traffic_window(page_views_from_topic(spark, f"{run}/log_topics"))
     write_serving(summary, f"{run}/serving", batch_id=0)
     return read_serving(spark, f"{run}/serving", TRAFFIC_SCHEMA)

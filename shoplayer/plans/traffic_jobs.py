@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.functions.timefmt import DATE, local_date
+from shoplayer.functions.timefmt import local_date
 from shoplayer.operators import traffic, windows
 from shoplayer.operators.trade import cart_add
+from shoplayer.session import materialize
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import read_table
 
@@ -20,6 +21,11 @@ def _parsed(spark: SparkSession, base: str) -> DataFrame:
     return applog.parse_records(read_table(spark, base, "app_log"))
 
 
+def _parsed_once(spark: SparkSession, base: str) -> DataFrame:
+    """The parsed log written once, for plans that read it more than once."""
+    return materialize(_parsed(spark, base), spark, "parsed-log")
+
+
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every non-null line with its dirty flag, device and ts."""
     return applog.parse_with_quarantine(read_table(spark, base, "app_log"))
@@ -34,7 +40,7 @@ def log_event_times(spark: SparkSession, base: str) -> DataFrame:
 
 def repaired_new_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each timed device record with its raw and repaired new-visitor flag."""
-    rows = traffic.repair_is_new(_parsed(spark, base))
+    rows = traffic.repair_is_new(_parsed_once(spark, base))
     return rows.select("mid", F.col("event_ms").alias("ts"), "is_new_raw", "is_new")
 
 
@@ -55,7 +61,7 @@ def action_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def first_view_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each page view with a flag on its device's first view of the day."""
-    views = applog.page_views(_parsed(spark, base))
+    views = applog.page_views(_parsed_once(spark, base))
     return traffic.first_per_day(views).select("mid", F.col("event_ms").alias("ts"), "is_first")
 
 
@@ -88,7 +94,7 @@ def repaired_page_views(parsed: DataFrame) -> DataFrame:
 
 def traffic_counts(spark: SparkSession, base: str) -> DataFrame:
     """Traffic summary per 10-second window and version, channel, area and new-visitor flag."""
-    return windows.traffic_window(repaired_page_views(_parsed(spark, base)))
+    return windows.traffic_window(repaired_page_views(_parsed_once(spark, base)))
 
 
 def home_detail_visitors(spark: SparkSession, base: str) -> DataFrame:
@@ -109,39 +115,12 @@ def cart_add_visitors(spark: SparkSession, base: str) -> DataFrame:
     return windows.cart_add_uu_window(adds.withColumn("day", local_date("ts")))
 
 
-def log_branch_rows(parsed: DataFrame) -> DataFrame:
-    """All output rows of the log job, by branch, with ``dt`` (the event day) and the record.
-
-    Dirty lines form branch 'dirty'.  Clean records are repaired where they
-    have a device and an event time, then split: 'error' (the whole record),
-    'start' or 'page', plus one 'display' and one 'action' row per element of
-    non-start records.
-    """
-    timed = traffic.repair_is_new(parsed)
-    untimed = applog.clean_records(parsed).where(F.col("event_ms").isNull() | F.col("mid").isNull()) \
-        .withColumn("is_new_raw", F.col("rec.common.is_new")).withColumn("is_new", F.col("is_new_raw")) \
-        .withColumn("first_day", F.lit(None).cast("date"))
-    recs = timed.unionByName(untimed)
-    recs = recs.withColumn("rec", F.col("rec").withField("common.is_new", F.col("is_new")))
-    dt = F.date_format("day", DATE)
-    has_start = F.col("rec.start").isNotNull()
-    element_rows = F.when(has_start, F.array().cast("array<struct<branch:string,n:int>>")).otherwise(
-        F.concat(F.transform(F.coalesce(F.col("rec.displays"), F.array()),
-                             lambda _: F.struct(F.lit("display").alias("branch"), F.lit(1).alias("n"))),
-                 F.transform(F.coalesce(F.col("rec.actions"), F.array()),
-                             lambda _: F.struct(F.lit("action").alias("branch"), F.lit(1).alias("n")))))
-    main = F.filter(F.array(
-        F.when(F.col("rec.err").isNotNull(), F.struct(F.lit("error").alias("branch"), F.lit(1).alias("n"))),
-        F.struct(F.when(has_start, F.lit("start")).otherwise(F.lit("page")).alias("branch"),
-                 F.lit(1).alias("n"))), lambda b: b.isNotNull())
-    out = recs.select(dt.alias("dt"), F.explode(F.concat(main, element_rows)).alias("b"))
-    dirty = parsed.where(F.col("is_dirty")).select(F.lit(None).cast("string").alias("dt"),
-                                                   F.struct(F.lit("dirty").alias("branch"),
-                                                            F.lit(1).alias("n")).alias("b"))
-    return out.unionByName(dirty)
-
-
 def log_split_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Records written per branch and event day by the whole log job."""
-    rows = log_branch_rows(_parsed(spark, base))
-    return rows.groupBy(F.col("b.branch").alias("branch"), "dt").agg(F.count(F.lit(1)).alias("records"))
+    """Run the whole log job (branch topics written to a fresh folder) and count records per branch and day."""
+    from shoplayer.plans.chains import run_log_job
+    from shoplayer.session import new_run_dir
+    from shoplayer.streaming.upserts import branch_counts
+
+    out = f"{new_run_dir(spark, 'log-topics')}/topics"
+    run_log_job(spark, read_table(spark, base, "app_log"), out)
+    return branch_counts(spark, out)

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHOP_ZONE = "+08:00"
 
@@ -69,3 +69,26 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, spark: SparkSession, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Used where a plan would otherwise recompute an expensive input (such as
+    the parsed click log) once per consumer; it also cuts the lineage, so a
+    lost executor recomputes from the written table.
+    """
+    path = f"{new_run_dir(spark, label)}/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores before CPU-heavy work.
+
+    Large inputs already scan as many partitions and are left alone; a small
+    file with few row groups would otherwise be parsed by a few cores.
+    Round-robin repartitioning sorts first, so its output is deterministic on retry.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

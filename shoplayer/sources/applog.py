@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplayer.functions.timefmt import local_date
-from shoplayer.session import SHOP_ZONE
+from shoplayer.session import SHOP_ZONE, spread
 
 END_MARK = "__end_of_line__"
 
@@ -26,10 +26,13 @@ COMMON = T.StructType([T.StructField(n, _S) for n in
 PAGE = T.StructType([T.StructField(n, _S) for n in
                      ["page_id", "last_page_id", "item", "item_type", "during_time"]])
 TEXT_MAP = T.MapType(_S, _S)
+MAP_LIST = T.ArrayType(TEXT_MAP)
+# start, err, displays and actions are kept as raw JSON text: most jobs only test
+# their presence, and a clean object is never rejected for their JSON type.
+RAW_PARTS = ["start", "err", "displays", "actions"]
 RECORD = T.StructType([
     T.StructField("common", COMMON), T.StructField("page", PAGE),
-    T.StructField("start", TEXT_MAP), T.StructField("err", TEXT_MAP),
-    T.StructField("displays", T.ArrayType(TEXT_MAP)), T.StructField("actions", T.ArrayType(TEXT_MAP)),
+    *[T.StructField(n, _S) for n in RAW_PARTS],
     T.StructField("ts", _S), T.StructField(END_MARK, T.IntegerType())])
 
 # Strict RFC 8259 reading: no single quotes, NaN/Infinity, comments or leading zeros.
@@ -46,6 +49,19 @@ def integer_text(c: Column) -> Column:
     return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
 
 
+def part_list(rec: Column, name: str) -> Column:
+    """``displays`` or ``actions`` of a record as an array of text maps (null when not an array)."""
+    return F.from_json(rec[name], MAP_LIST)
+
+
+def full_record(rec: Column) -> Column:
+    """A parsed record with its raw parts expanded: maps for start and err, lists of maps for the arrays."""
+    return F.struct(rec["common"].alias("common"), rec["page"].alias("page"),
+                    F.from_json(rec["start"], TEXT_MAP).alias("start"), F.from_json(rec["err"], TEXT_MAP).alias("err"),
+                    part_list(rec, "displays").alias("displays"), part_list(rec, "actions").alias("actions"),
+                    rec["ts"].alias("ts"))
+
+
 def to_millis(v: Column) -> Column:
     """Epoch value in millis; values below 10^10 are seconds."""
     return F.when(v < F.lit(SECONDS_LIMIT), v * F.lit(1000)).otherwise(v)
@@ -62,7 +78,7 @@ def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE, with_rid: bool = Tr
     """
     lines = app_log.where(F.col("line").isNotNull())
     if with_rid:
-        lines = lines.withColumn("rid", F.monotonically_increasing_id())
+        lines = spread(lines).withColumn("rid", F.monotonically_increasing_id())
     wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":1}}]'))
     arr = F.from_json(wrapped, T.ArrayType(RECORD), JSON_OPTIONS)
     parsed = lines.withColumn("_arr", arr)

@@ -120,7 +120,7 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     raw = F.col("rec.common.is_new")
     repaired = F.when(F.col("first_day").isNotNull() & F.col("event_ms").isNotNull() & (raw == "1")
                       & (F.col("day") != F.col("first_day")), F.lit("0")).otherwise(raw)
-    rec = F.col("rec").withField("common.is_new", repaired).dropFields("__end_of_line__")
+    rec = applog.full_record(F.col("rec").withField("common.is_new", repaired))
     base = joined.select(F.date_format("day", DATE).alias("dt"), rec.alias("rec"))
     has_start = F.col("rec.start").isNotNull()
     error = base.where(F.col("rec.err").isNotNull()).select(F.lit("error").alias("branch"), "dt",
