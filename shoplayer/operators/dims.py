@@ -179,6 +179,35 @@ def dim_rows(dim_changes: DataFrame, table: str, columns: Sequence[str], key: st
                          for c in columns if c != key])
 
 
+def dim_tables(dim_changes: DataFrame, spec: dict[str, Sequence[str]], key: str = "id") -> dict[str, DataFrame]:
+    """Current rows of several dimension tables from one scan and one aggregation.
+
+    Same rules as :func:`dim_rows`.  The aggregation groups by table and key
+    over the union of the named columns; each returned frame filters it, so
+    all of them share one shuffle.
+    """
+    columns = sorted({c for cols in spec.values() for c in cols if c != key})
+    img = image()
+    live_change = F.col("op") != "d"
+    aggs = [F.max(F.when(F.col("op") == "d", F.col("seq"))).alias("_deleted_at"),
+            F.max(F.when(live_change, F.col("seq"))).alias("_live_at")]
+    for c in columns:
+        v = F.col("after")[c]
+        aggs.append(F.max(F.when(live_change & nonempty(v), F.struct(F.col("seq"), v.alias("v")))).alias(f"_w_{c}"))
+    rows = (dim_changes.where(source_table().isin(list(spec)))
+            .select("*", source_table().alias("_table"), img[key].alias("_key"))
+            .where(F.col("_key").isNotNull())
+            .groupBy("_table", "_key").agg(*aggs))
+    deleted = F.coalesce(F.col("_deleted_at"), F.lit(-1).cast("bigint"))
+    rows = rows.where(F.col("_live_at") > deleted)
+    out = {}
+    for table, cols in spec.items():
+        out[table] = rows.where(F.col("_table") == table).select(
+            F.col("_key").alias(key), *[F.when(F.col(f"_w_{c}.seq") > deleted, F.col(f"_w_{c}.v")).alias(c)
+                                        for c in cols if c != key])
+    return out
+
+
 def dictionary(dim_changes: DataFrame) -> DataFrame:
     """The ``base_dic`` code dictionary as it stands after all changes: ``code, name``."""
     return dim_rows(dim_changes, "base_dic", ["dic_name"], key="dic_code").select(

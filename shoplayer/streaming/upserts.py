@@ -114,31 +114,39 @@ def log_split_writer(out: str, devices: str, zone: str = "+08:00"):
 
 
 def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
-    """Output rows of the log job: ``branch, dt, value`` (the record as JSON, or the dirty line)."""
+    """Output rows of the log job: ``branch, dt, value`` (the record as JSON, or the dirty line).
+
+    One pass: each clean record is exploded into its branch rows ('error' with
+    the whole record; 'start' without err; 'page' without err and arrays; one
+    'display' and one 'action' row per element of non-start records).
+    """
     recs = applog.clean_records(parsed)
     joined = recs.join(devices.select(F.col("mid").alias("_dm"), "first_day"), F.col("mid") == F.col("_dm"), "left")
     raw = F.col("rec.common.is_new")
     repaired = F.when(F.col("first_day").isNotNull() & F.col("event_ms").isNotNull() & (raw == "1")
                       & (F.col("day") != F.col("first_day")), F.lit("0")).otherwise(raw)
-    rec = applog.full_record(F.col("rec").withField("common.is_new", repaired))
-    base = joined.select(F.date_format("day", DATE).alias("dt"), rec.alias("rec"))
-    has_start = F.col("rec.start").isNotNull()
-    error = base.where(F.col("rec.err").isNotNull()).select(F.lit("error").alias("branch"), "dt",
-                                                           F.to_json("rec").alias("value"))
-    start = base.where(has_start).select(F.lit("start").alias("branch"), "dt",
-                                         F.to_json(F.col("rec").dropFields("err")).alias("value"))
-    page = base.where(~has_start).select(F.lit("page").alias("branch"), "dt", F.to_json(
-        F.col("rec").dropFields("err", "displays", "actions")).alias("value"))
-    ctx = F.struct(F.col("rec.common").alias("common"), F.col("rec.page").alias("page"), F.col("rec.ts").alias("ts"))
-    display = base.where(~has_start).select(F.lit("display").alias("branch"), "dt", ctx.alias("c"),
-                                            F.explode("rec.displays").alias("e")).select(
-        "branch", "dt", F.to_json(F.struct("c.common", "c.page", "c.ts", F.col("e").alias("display"))).alias("value"))
-    action = base.where(~has_start).select(F.lit("action").alias("branch"), "dt", ctx.alias("c"),
-                                           F.explode("rec.actions").alias("e")).select(
-        "branch", "dt", F.to_json(F.struct("c.common", "c.page", F.col("e").alias("action"))).alias("value"))
+    full = applog.full_record(F.col("rec").withField("common.is_new", repaired))
+    base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"))
+    r = F.col("r")
+    has_start = r["start"].isNotNull()
+
+    def row(branch: str, value) -> F.Column:
+        return F.struct(F.lit(branch).alias("branch"), F.to_json(value).alias("value"))
+    main = F.filter(F.array(
+        F.when(r["err"].isNotNull(), row("error", r)),
+        F.when(has_start, row("start", r.dropFields("err")))
+         .otherwise(row("page", r.dropFields("err", "displays", "actions")))), lambda x: x.isNotNull())
+    displays = F.transform(F.coalesce(r["displays"], F.array()), lambda e: row(
+        "display", F.struct(r["common"].alias("common"), r["page"].alias("page"), r["ts"].alias("ts"),
+                            e.alias("display"))))
+    actions = F.transform(F.coalesce(r["actions"], F.array()), lambda e: row(
+        "action", F.struct(r["common"].alias("common"), r["page"].alias("page"), e.alias("action"))))
+    elements = F.when(has_start, F.array().cast("array<struct<branch:string,value:string>>")).otherwise(
+        F.concat(displays, actions))
+    out = base.select("dt", F.explode(F.concat(main, elements)).alias("b")).select("b.branch", "dt", "b.value")
     dirty = parsed.where(F.col("is_dirty")).select(F.lit("dirty").alias("branch"), F.lit(None).cast("string").alias("dt"),
                                                    F.col("line").alias("value"))
-    return error.unionByName(start).unionByName(page).unionByName(display).unionByName(action).unionByName(dirty)
+    return out.unionByName(dirty)
 
 
 def branch_counts(spark: SparkSession, out: str) -> DataFrame:
