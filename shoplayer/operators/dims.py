@@ -183,8 +183,9 @@ def dim_tables(dim_changes: DataFrame, spec: dict[str, Sequence[str]], key: str
     """Current rows of several dimension tables from one scan and one aggregation.
 
     Same rules as :func:`dim_rows`.  The aggregation groups by table and key
-    over the union of the named columns; each returned frame filters it, so
-    all of them share one shuffle.
+    over the union of the named columns; each returned frame filters it by
+    table, and that filter is pushed below the aggregation, so each frame
+    aggregates only its own table's changes.
     """
     columns = sorted({c for cols in spec.values() for c in cols if c != key})
     img = image()

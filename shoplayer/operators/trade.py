@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import text_ms_date
 from shoplayer.session import SHOP_ZONE
-from shoplayer.sources.changelog import AMOUNT, amount, changes_of, line_product, transitions
+from shoplayer.sources.changelog import AMOUNT, amount, changes_of, line_product, source_table, transitions
 
 LINE_COLUMNS = ["id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
                 "activity_rule_id", "coupon_id", "date_id", "create_time", "sku_num",
@@ -196,25 +196,40 @@ def cart_add(cdc: DataFrame, integer_inserts_only: bool = True) -> DataFrame:
 def revision_lines(cdc: DataFrame) -> DataFrame:
     """Line versions whose order was inserted, with the province of that order.
 
-    Orders are reduced to one row per order id before the join, so a line
-    version is never repeated by it.
+    Both sides are hash-partitioned once by ``order_id``: replayed copies
+    (which share their order id) are removed on ``(order_id, seq)``, orders
+    are reduced to one row per id, and the join, as well as a later window
+    over ``(order_id, id)``, reuse that partitioning without another shuffle.
     """
-    orders = (order_inserts(cdc).groupBy("order_id")
-              .agg(F.first("province_id", ignorenulls=False).alias("province_id")))
-    return line_versions(cdc).join(orders, "order_id", "inner")
+    a = F.col("after")
+    orders = (cdc.where((source_table() == "order_info") & (F.col("op") == "c") & a.isNotNull())
+              .select(a["id"].alias("order_id"), a["province_id"].alias("province_id"), "seq")
+              .repartition("order_id").dropDuplicates(["order_id", "seq"])
+              .groupBy("order_id").agg(F.min_by("province_id", "seq").alias("province_id")))
+    lines = (cdc.where((source_table() == "order_detail") & a.isNotNull())
+             .select(a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
+                     line_product(a["sku_num"], a["order_price"]).alias("split_original_amount"),
+                     amount(a["split_activity_amount"]).alias("split_activity_amount"),
+                     amount(a["split_coupon_amount"]).alias("split_coupon_amount"),
+                     amount(a["split_total_amount"]).alias("split_total_amount"), "ts_ms", "seq")
+             .repartition("order_id").dropDuplicates(["order_id", "seq"]))
+    return lines.join(orders, "order_id", "inner")
 
 
 def retract_revisions(versions: DataFrame, key: str = "id",
                       measures: tuple[str, ...] = ("split_original_amount", "split_activity_amount",
                                                    "split_coupon_amount", "split_total_amount"),
-                      carry: tuple[str, ...] = ("order_id",)) -> DataFrame:
+                      carry: tuple[str, ...] = ("order_id",), cluster: tuple[str, ...] = ()) -> DataFrame:
     """Signed rows whose sums equal the latest version of each line.
 
     Per ``key`` in ``seq`` order each version gives a row with sign 1 at its
     own ``ts_ms``; each later version also repeats its predecessor with sign -1
-    and negated measures at the predecessor's (old) ``ts_ms``.
+    and negated measures at the predecessor's (old) ``ts_ms``.  ``cluster``
+    names columns the key determines (such as the line's order id) to lead
+    the window's partitioning, so input already partitioned by them is not
+    shuffled again.
     """
-    w = Window.partitionBy(key).orderBy("seq")
+    w = Window.partitionBy(*cluster, key).orderBy("seq")
     fields = [key, *carry, "ts_ms", "seq", *measures]
     prev = F.lag(F.struct(*[F.col(c) for c in fields])).over(w)
     own = F.struct(F.lit(1).alias("sign"), *[F.col(c) for c in fields])

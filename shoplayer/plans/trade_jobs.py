@@ -103,7 +103,7 @@ def province_signed_rows(db: DataFrame) -> DataFrame:
     versions = trade.revision_lines(db)
     for c in ("split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"):
         versions = versions.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(AMOUNT)))
-    return trade.retract_revisions(versions, carry=("order_id", "province_id", "sku_id"))
+    return trade.retract_revisions(versions, carry=("order_id", "province_id", "sku_id"), cluster=("order_id",))
 
 
 def province_order_totals(spark: SparkSession, base: str) -> DataFrame:
