@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplayer.session import small_side
 from shoplayer.sources.changelog import distinct_changes, image, nonempty, source_table
 
 DIM_RULES = "table_process_dim"
@@ -83,7 +84,7 @@ def route_dims(changes: DataFrame, rules: DataFrame) -> DataFrame:
         changes.select(F.col("source")["server_id"].alias("server_id"), "seq", "op", "ts_ms",
                        source_table().alias("t_name"), image().alias("img")),
         ["server_id", "seq"])
-    routed = keyed.join(dim_rules, keyed["t_name"] == dim_rules["r_table"], "inner")
+    routed = keyed.join(small_side(dim_rules), keyed["t_name"] == dim_rules["r_table"], "inner")
     return routed.select(
         "server_id", "seq", "op", "ts_ms", "sink_table",
         F.col("img")[F.col("sink_row_key")].alias("row_key"),
@@ -146,7 +147,7 @@ def route_facts(cdc: DataFrame, rules: DataFrame) -> DataFrame:
     typed = distinct_changes(cdc.where(F.col("op").isin("c", "r", "u"))).select(
         "seq", "ts_ms", "after", source_table().alias("t_name"),
         F.when(F.col("op") == "u", F.lit("update")).otherwise(F.lit("insert")).alias("c_type"))
-    routed = typed.join(fact_rules, (typed["t_name"] == fact_rules["r_table"])
+    routed = typed.join(small_side(fact_rules), (typed["t_name"] == fact_rules["r_table"])
                         & (typed["c_type"] == fact_rules["r_type"]), "inner")
     return routed.select("seq", "sink_table", "ts_ms",
                          restrict_cells(F.col("after"), F.col("sink_columns")).alias("data"))

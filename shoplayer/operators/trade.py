@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import text_ms_date
-from shoplayer.session import SHOP_ZONE
+from shoplayer.session import SHOP_ZONE, small_side
 from shoplayer.sources.changelog import AMOUNT, amount, changes_of, line_product, source_table, transitions
 
 LINE_COLUMNS = ["id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
@@ -105,7 +105,7 @@ def payment_success(cdc: DataFrame, lines: DataFrame, dic: DataFrame,
         F.col("after")["callback_time"].alias("callback_time"), F.col("ts_ms").alias("p_ts"))
     cond = ((F.col("order_id") == F.col("p_order"))
             & F.col("ts_ms").between(F.col("p_ts") - F.lit(before_ms), F.col("p_ts") + F.lit(after_ms)))
-    paired = lines.join(pays, cond, "inner").join(dic, F.col("p_type") == F.col("code"), "inner")
+    paired = lines.join(pays, cond, "inner").join(small_side(dic), F.col("p_type") == F.col("code"), "inner")
     return paired.select(
         F.col("id").alias("order_detail_id"), "order_id", "user_id", "sku_id", "sku_name",
         "province_id", "activity_id", "activity_rule_id", "coupon_id",
@@ -126,6 +126,7 @@ def order_refund(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> DataF
         amount(a["refund_amount"]).alias("refund_amount"), "ts_ms")
     orders = transitions(cdc, "order_info", "order_status", ORDER_REFUND_REQUESTED).select(
         a["id"].alias("o_id"), a["province_id"].alias("province_id"))
+    dic = small_side(dic)
     types = dic.select(F.col("code").alias("t_code"), F.col("name").alias("refund_type_name"))
     reasons = dic.select(F.col("code").alias("r_code"), F.col("name").alias("refund_reason_type_name"))
     joined = (refunds.join(orders, F.col("order_id") == F.col("o_id"), "inner")
@@ -153,7 +154,7 @@ def refund_payment(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> Dat
     joined = (pays.join(refunds, (F.col("order_id") == F.col("r_order"))
                         & (F.col("sku_id") == F.col("r_sku")), "inner")
               .join(orders, F.col("order_id") == F.col("o_id"), "inner")
-              .join(dic, F.col("payment_type") == F.col("code"), "inner"))
+              .join(small_side(dic), F.col("payment_type") == F.col("code"), "inner"))
     return joined.select(
         "id", "user_id", "order_id", "sku_id", "province_id",
         F.col("code").alias("payment_type_code"), F.col("name").alias("payment_type_name"),
@@ -167,7 +168,7 @@ def comment_info(cdc: DataFrame, dic: DataFrame) -> DataFrame:
     reviews = changes_of(cdc, "comment_info", with_after=True).select(
         a["id"].alias("id"), a["user_id"].alias("user_id"), a["sku_id"].alias("sku_id"),
         a["appraise"].alias("appraise"), a["comment_txt"].alias("comment_txt"), "ts_ms")
-    joined = reviews.join(dic, F.col("appraise") == F.col("code"), "inner")
+    joined = reviews.join(small_side(dic), F.col("appraise") == F.col("code"), "inner")
     return joined.select("id", "user_id", "sku_id", "appraise", F.col("name").alias("appraise_name"),
                          "comment_txt", "ts_ms")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import window_labels, window_start
 from shoplayer.operators.lookups import SKU_HIERARCHY, enrich_sku
-from shoplayer.session import SHOP_ZONE
+from shoplayer.session import SHOP_ZONE, small_side
 from shoplayer.sources.changelog import AMOUNT
 
 
@@ -32,7 +32,7 @@ def province_order_window(signed: DataFrame, province_names: DataFrame, size_ms:
     agg = rows.groupBy("_stt", "province_id").agg(
         F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(AMOUNT).alias("order_amount"),
         F.count_distinct(F.when(F.col("sign") == 1, F.col("order_id"))).alias("order_count"))
-    names = province_names.select(F.col("id").alias("_pid"), F.col("name").alias("province_name"))
+    names = small_side(province_names.select(F.col("id").alias("_pid"), F.col("name").alias("province_name")))
     named = agg.join(names, agg["province_id"] == names["_pid"], "left")
     return named.select(*window_labels("_stt", size_ms, zone), "province_id",
                         F.coalesce(F.col("province_name"), F.lit("")).alias("province_name"),
@@ -52,7 +52,7 @@ def sku_order_window(signed: DataFrame, hierarchy: DataFrame, size_ms: int = 1_0
     agg = rows.groupBy("_stt", "sku_id").agg(
         *[F.coalesce(F.sum(src), F.lit(0)).cast(AMOUNT).alias(dst)
           for src, dst in SKU_AMOUNTS.items()])
-    named = enrich_sku(agg, hierarchy, "sku_id")
+    named = enrich_sku(agg, small_side(hierarchy), "sku_id")
     return named.select(*window_labels("_stt", size_ms, zone), *SKU_HIERARCHY,
                         *SKU_AMOUNTS.values())
 

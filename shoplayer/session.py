@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHOP_ZONE = "+08:00"
 
@@ -92,3 +93,20 @@ def spread(df: DataFrame) -> DataFrame:
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast a reference side (rules, a dictionary, a word list) after checking its size.
+
+    Such sides join facts on keys with few distinct values (a table name, a
+    grade code), so a shuffled join would put every fact of a hot key in one
+    task.  The side is counted first (a small action over reference data):
+    within ``max_rows`` it is broadcast; beyond that it is left to a shuffled
+    join, where adaptive execution splits skewed partitions.
+    """
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplayer.functions.timefmt import DAY_KEY, format_ms, text_ms_date
 from shoplayer.operators import moderation
 from shoplayer.operators.trade import PAYMENT_SUCCESS
-from shoplayer.session import SHOP_ZONE
+from shoplayer.session import SHOP_ZONE, small_side
 from shoplayer.sources.changelog import amount, line_product, source_table
 
 
@@ -66,7 +66,7 @@ def payment_success_stream(changes: DataFrame, dic: DataFrame, line_bound_ms: in
         F.col("ts_ms").alias("p_ts"), F.col("event_time").alias("p_time"))
     paired = lines.join(pays, (F.col("order_id") == F.col("p_order"))
                         & _within("l_time", "p_time", before_ms, after_ms), "inner")
-    named = paired.join(dic, F.col("p_type") == F.col("code"), "inner")
+    named = paired.join(small_side(dic), F.col("p_type") == F.col("code"), "inner")
     return named.select(
         F.col("id").alias("order_detail_id"), "order_id", "user_id", "sku_id",
         F.col("code").alias("payment_type_code"), F.col("name").alias("payment_type_name"), "callback_time",
@@ -86,7 +86,7 @@ def comment_with_order_stream(changes: DataFrame, dic: DataFrame, window_ms: int
         a["consignee"].alias("info_consignee"), F.col("seq").alias("info_seq"), F.col("event_time").alias("o_time"))
     pairs = reviews.join(orders, (F.col("order_id") == F.col("_oid"))
                          & _within("o_time", "r_time", window_ms, window_ms), "inner")
-    names = dic.select(F.col("code").alias("_code"), F.col("name").alias("dic_name"))
+    names = small_side(dic.select(F.col("code").alias("_code"), F.col("name").alias("dic_name")))
     named = pairs.join(names, F.col("appraise") == F.col("_code"), "left")
     return named.select("id", "order_id", "user_id", "appraise",
                         F.coalesce("dic_name", F.lit("N/A")).alias("dic_name"), "comment_txt", "ts_ms",

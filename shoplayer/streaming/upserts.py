@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from shoplayer.functions.timefmt import DATE
 from shoplayer.operators import audit, cart, dims, trade
+from shoplayer.session import small_side
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import source_table
 from shoplayer.sources.topics import write_serving, write_topic
@@ -227,7 +228,7 @@ def route_as_of(changes: DataFrame, versions: DataFrame, kind: str) -> DataFrame
     cond = (F.col("t_name") == F.col("r_table")) & (F.col("r_ts") <= F.col("ts_ms"))
     if kind == "dwd":
         cond = cond & (F.col("c_type") == F.col("r_type"))
-    cand = typed.join(v, cond, "inner")
+    cand = typed.join(small_side(v), cond, "inner")
     keys = ["_sid", "seq"]
     cand = cand.withColumn("_sid", F.col("source")["server_id"])
     live = cand.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in cand.columns if c not in keys]),
