@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import text_ms_date
 from shoplayer.session import SHOP_ZONE, small_side
-from shoplayer.sources.changelog import AMOUNT, amount, changes_of, line_product, source_table, transitions
+from shoplayer.sources.changelog import (AMOUNT, amount, changes_of, keyed_distinct, line_product, source_table,
+                                         transitions)
 
 LINE_COLUMNS = ["id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
                 "activity_rule_id", "coupon_id", "date_id", "create_time", "sku_num",
@@ -54,17 +55,33 @@ def order_detail(cdc: DataFrame, admit_snapshot: bool = False, zone: str = SHOP_
 
     Lines of any operation with an after image join every inserted order of
     their ``order_id`` (inner), then activity and coupon inserts on the line id
-    (left; several matches give several rows).
+    (left; several matches give several rows).  Lines and orders are
+    partitioned once by order id, activity and coupon rows once by line id;
+    replay removal and the joins reuse those partitionings.
     """
-    lines = line_versions(cdc)
-    orders = order_inserts(cdc, admit_snapshot).drop("consignee")
-    activity = changes_of(cdc, "order_detail_activity", ["c"], with_after=True).select(
-        F.col("after")["order_detail_id"].alias("a_line"),
-        F.col("after")["activity_id"].alias("activity_id"),
-        F.col("after")["activity_rule_id"].alias("activity_rule_id"))
-    coupon = changes_of(cdc, "order_detail_coupon", ["c"], with_after=True).select(
-        F.col("after")["order_detail_id"].alias("c_line"),
-        F.col("after")["coupon_id"].alias("coupon_id"))
+    a = F.col("after")
+    ops = ["c", "r"] if admit_snapshot else ["c"]
+
+    def rows(table: str, only_ops, *cols) -> DataFrame:
+        cond = (source_table() == table) & a.isNotNull()
+        if only_ops is not None:
+            cond = cond & F.col("op").isin(only_ops)
+        return cdc.where(cond).select(*cols, "seq")
+
+    lines = keyed_distinct(rows(
+        "order_detail", None, a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
+        a["sku_name"].alias("sku_name"), a["create_time"].alias("create_time"), a["sku_num"].alias("sku_num"),
+        line_product(a["sku_num"], a["order_price"]).alias("split_original_amount"),
+        amount(a["split_activity_amount"]).alias("split_activity_amount"),
+        amount(a["split_coupon_amount"]).alias("split_coupon_amount"),
+        amount(a["split_total_amount"]).alias("split_total_amount"), "ts_ms"), "order_id")
+    orders = keyed_distinct(rows("order_info", ops, a["id"].alias("order_id"), a["user_id"].alias("user_id"),
+                                 a["province_id"].alias("province_id")), "order_id").drop("seq")
+    activity = keyed_distinct(rows("order_detail_activity", ["c"], a["order_detail_id"].alias("a_line"),
+                                   a["activity_id"].alias("activity_id"),
+                                   a["activity_rule_id"].alias("activity_rule_id")), "a_line").drop("seq")
+    coupon = keyed_distinct(rows("order_detail_coupon", ["c"], a["order_detail_id"].alias("c_line"),
+                                 a["coupon_id"].alias("coupon_id")), "c_line").drop("seq")
     joined = (lines.join(orders, "order_id", "inner")
               .join(activity, F.col("id") == F.col("a_line"), "left")
               .join(coupon, F.col("id") == F.col("c_line"), "left"))
@@ -205,7 +222,7 @@ def revision_lines(cdc: DataFrame) -> DataFrame:
     a = F.col("after")
     orders = (cdc.where((source_table() == "order_info") & (F.col("op") == "c") & a.isNotNull())
               .select(a["id"].alias("order_id"), a["province_id"].alias("province_id"), "seq")
-              .repartition("order_id").dropDuplicates(["order_id", "seq"])
+              .transform(lambda df: keyed_distinct(df, "order_id"))
               .groupBy("order_id").agg(F.min_by("province_id", "seq").alias("province_id")))
     lines = (cdc.where((source_table() == "order_detail") & a.isNotNull())
              .select(a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
@@ -213,7 +230,7 @@ def revision_lines(cdc: DataFrame) -> DataFrame:
                      amount(a["split_activity_amount"]).alias("split_activity_amount"),
                      amount(a["split_coupon_amount"]).alias("split_coupon_amount"),
                      amount(a["split_total_amount"]).alias("split_total_amount"), "ts_ms", "seq")
-             .repartition("order_id").dropDuplicates(["order_id", "seq"]))
+             .transform(lambda df: keyed_distinct(df, "order_id")))
     return lines.join(orders, "order_id", "inner")
 
 

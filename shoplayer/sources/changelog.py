@@ -42,6 +42,18 @@ def changes_of(cdc: DataFrame, table: str | Iterable[str], ops: Iterable[str] |
     return distinct_changes(cdc.where(cond))
 
 
+def keyed_distinct(rows: DataFrame, key: str) -> DataFrame:
+    """Drop replayed copies within a hash partitioning on ``key``.
+
+    Copies of a change share every value, so removing them on
+    ``(key, seq)`` equals removing them on ``seq``; partitioning by ``key``
+    first lets a following join or window on ``key`` reuse the shuffle.  Rows
+    with a null key are dropped (they cannot match a join), which also keeps
+    them from piling into one partition.
+    """
+    return rows.where(F.col(key).isNotNull()).repartition(key).dropDuplicates([key, "seq"])
+
+
 def image() -> Column:
     """The row a change describes: ``after``, or ``before`` for a delete or an empty after."""
     after_missing = F.col("after").isNull() | (F.size("after") <= 0)
