@@ -136,3 +136,22 @@ def cart_add_uu_window(adds: DataFrame, size_ms: int = 3_000, zone: str = SHOP_Z
     firsts = (adds.where(F.col("user_id").isNotNull()).groupBy("user_id", "day")
               .agg(F.min("ts").alias("ts")))
     return count_window(firsts, "ts", size_ms, {"cart_add_uu_ct": F.count(F.lit(1)).cast("bigint")}, (), zone)
+
+
+def province_daily_totals(signed: DataFrame, province_names: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+    """Order amount and distinct orders per province per shop calendar day, with names.
+
+    The day rollup of :func:`province_order_window`: signed line versions are
+    grouped by their local date, so each line counts at its latest version
+    and every version's order counts once per day.
+    """
+    from shoplayer.functions.timefmt import DATE, format_ms
+
+    rows = signed.withColumn("cur_date", format_ms("ts_ms", DATE, zone))
+    agg = rows.groupBy("cur_date", "province_id").agg(
+        F.coalesce(F.sum("split_total_amount"), F.lit(0)).cast(AMOUNT).alias("order_amount"),
+        F.count_distinct(F.when(F.col("sign") == 1, F.col("order_id"))).alias("order_count"))
+    names = small_side(province_names.select(F.col("id").alias("_pid"), F.col("name").alias("province_name")))
+    named = agg.join(names, agg["province_id"] == names["_pid"], "left")
+    return named.select("cur_date", "province_id", F.coalesce(F.col("province_name"), F.lit("")).alias("province_name"),
+                        F.col("order_count").cast("bigint").alias("order_count"), "order_amount")

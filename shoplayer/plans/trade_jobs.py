@@ -136,3 +136,9 @@ def compacted_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return latest.select(F.col("key").alias("id"), F.col("offset").alias("seq"),
                          v["sku_id"].alias("sku_id"), v["sku_num"].alias("sku_num"),
                          changelog.amount(v["split_total_amount"]).alias("split_total_amount"))
+
+
+def province_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Order amount and distinct orders per province per shop calendar day, with names."""
+    signed = province_signed_rows(_db(spark, base))
+    return windows.province_daily_totals(signed, dims.provinces(_dim(spark, base)))
