@@ -19,7 +19,10 @@ def build_session(master: str | None = None, app_name: str = "shoplayer",
     Adaptive execution re-plans joins and coalesces shuffle output at run time,
     and splits skewed join partitions; the session zone is pinned to UTC so
     that stored timestamps never shift (all calendar logic takes an explicit
-    zone instead).
+    zone instead).  For large inputs pass ``shuffle_partitions`` of about the
+    shuffled bytes over 128 MB (for example 20000 at 100 TB of change log);
+    adaptive execution merges the small ones back to the advisory size, so
+    partitions fit executor memory without spilling at either end.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "shoplayer",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+        "spark.sql.files.maxPartitionBytes": "128MB",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
