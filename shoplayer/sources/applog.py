@@ -77,8 +77,10 @@ def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE, with_rid: bool = Tr
     calendar day in ``zone``).  Streams pass ``with_rid=False``.
     """
     lines = app_log.where(F.col("line").isNotNull())
+    if not lines.isStreaming:
+        lines = spread(lines)
     if with_rid:
-        lines = spread(lines).withColumn("rid", F.monotonically_increasing_id())
+        lines = lines.withColumn("rid", F.monotonically_increasing_id())
     wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":1}}]'))
     arr = F.from_json(wrapped, T.ArrayType(RECORD), JSON_OPTIONS)
     parsed = lines.withColumn("_arr", arr)

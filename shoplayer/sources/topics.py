@@ -92,15 +92,36 @@ def read_serving(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).json(path).drop("batch_id")
 
 
-def write_day_partitioned(df: DataFrame, path: str, bucket: str = "bucket", text: str = "line") -> None:
+def write_day_partitioned(df: DataFrame, path: str, bucket: str = "bucket", text: str = "line",
+                          source: str | None = None, max_records_per_file: int = 1_000_000) -> None:
     """Archive text lines under one folder per bucket (``day=yyyyMMdd`` or ``error_bucket``).
 
-    Rows are not shuffled by bucket (one day would then land in one task);
-    each task sorts its rows by bucket and writes its own files.
+    With ``source``, lines are further grouped by the file they arrived in, so
+    the source stays known when the archive is read back.  Rows are not
+    shuffled by bucket (one day would then land in one task); each task sorts
+    its rows by folder and writes its own files, rolled by record count.
     """
-    (df.select(F.col(bucket).alias("_bucket"), F.col(text).alias("value"))
-     .sortWithinPartitions("_bucket")
-     .write.mode("append").partitionBy("_bucket").text(path))
+    parts = ["bucket"] + (["source_file"] if source else [])
+    cols = [F.col(text).alias("value"), F.col(bucket).alias("bucket")]
+    if source:
+        cols.append(F.col(source).alias("source_file"))
+    (df.select(*cols).sortWithinPartitions(*parts)
+     .write.mode("append").option("maxRecordsPerFile", max_records_per_file)
+     .partitionBy(*parts).text(path))
+
+
+def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
+    """Archived lines with their bucket and source file, byte for byte.
+
+    Files are read whole and split on line ends: a line reader would drop a
+    byte-order mark that happens to open a file.
+    """
+    files = (spark.read.format("binaryFile").option("basePath", path).option("pathGlobFilter", "*.txt")
+             .load(f"{path.rstrip('/')}/*/*"))
+    lines = files.select("bucket", "source_file", F.explode(F.split(
+        F.regexp_replace(F.decode("content", "UTF-8"), "\\n$", ""), "\\n")).alias("line"))
+    return lines.select(F.col("bucket").cast("string").alias("bucket"), "line",
+                        F.col("source_file").cast("string").alias("file_name"))
 
 
 def day_key(ms: Column, zone: str = SHOP_ZONE) -> Column:

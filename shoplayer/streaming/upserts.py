@@ -18,7 +18,7 @@ from shoplayer.operators import audit, cart, dims, trade
 from shoplayer.session import small_side
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import source_table
-from shoplayer.sources.topics import write_serving, write_topic
+from shoplayer.sources.topics import read_day_partitioned, write_serving, write_topic
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -328,17 +328,8 @@ def start_raw_archive(lines: DataFrame, archive: str, checkpoint: str, max_recor
 
 
 def read_raw_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Archived lines with their bucket and source file, byte for byte.
-
-    Files are read whole and split on line ends: a line reader would drop a
-    byte-order mark that happens to open a file.
-    """
-    files = (spark.read.format("binaryFile").option("basePath", archive).option("pathGlobFilter", "*.txt")
-             .load(f"{archive.rstrip('/')}/*/*"))
-    lines = files.select("bucket", "source_file",
-                         F.explode(F.split(F.regexp_replace(F.decode("content", "UTF-8"), "\n$", ""), "\n")).alias("line"))
-    return lines.select(F.col("bucket").cast("string").alias("bucket"), "line",
-                        F.col("source_file").cast("string").alias("file_name"))
+    """Archived lines with their bucket and source file (see ``read_day_partitioned``)."""
+    return read_day_partitioned(spark, archive)
 
 
 def start_db_capture(changes: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None):
