@@ -236,40 +236,63 @@ def route_as_of(changes: DataFrame, versions: DataFrame, kind: str) -> DataFrame
     return live.select("seq", "w.*").where(~F.col("gone"))
 
 
-def dim_upkeep_writer(log_path: str):
-    """Store each batch's rule and data changes; routing and cells are folded when read."""
+RULE_DB = "shop_config"
+
+
+def _is_rule() -> F.Column:
+    return F.col("source")["db"] == RULE_DB
+
+
+def dim_upkeep_writer(store: str):
+    """Dimension upkeep per micro-batch: rules first, then the batch's data routed by them.
+
+    The batch's rule changes are stored, the stored rules (this batch and
+    earlier ones) are re-read, and each data change is routed by the rule
+    version live at its ``ts_ms``.  The routed cells and the set of tables that
+    exist after the batch's create and drop actions are written as this
+    batch's deltas, so a replayed batch rewrites the same output.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_delta(log_path, batch_id))
+        spark = batch.sparkSession
+        batch.where(_is_rule()).write.mode("overwrite").parquet(_delta(f"{store}/rules", batch_id))
+        rules = (spark.read.parquet(f"{store}/rules").where(F.col("batch_id") <= batch_id).drop("batch_id")
+                 .dropDuplicates(["seq"]))
+        data = batch.where(~_is_rule())
+        routed = route_as_of(data, rule_versions(rules), "dim")
+        img = F.when((F.col("op") == "d") | F.col("after").isNull(), F.col("before")).otherwise(F.col("after"))
+        cells = routed.select(F.col("source")["server_id"].alias("server_id"), "seq", "op", "ts_ms", "sink_table",
+                              img[F.col("sink_row_key")].alias("row_key"),
+                              dims.restrict_cells(img, F.col("sink_columns")).alias("cells"))
+        cells.write.mode("overwrite").parquet(_delta(f"{store}/routed", batch_id))
+        tables = dims.sync_dim_tables(rules).groupBy("sink_table").agg(
+            F.max_by("exists_after", F.struct("seq", "step")).alias("exists"))
+        tables.where("exists").select("sink_table").write.mode("overwrite").parquet(
+            _delta(f"{store}/tables", batch_id))
     return write
 
 
-def dim_upkeep_state(spark: SparkSession, log_path: str) -> DataFrame:
-    """Dimension cells after every stored batch: changes routed by the rules live at their time.
+def dim_upkeep_state(spark: SparkSession, store: str) -> DataFrame:
+    """Dimension cells after every stored batch.
 
     A rule update or delete empties its sink table at that moment, so cells
-    routed to it earlier are dropped; tables that exist at the end hold the
-    rest, applied cell by cell in ``seq`` order.
+    routed to it earlier are dropped; tables that exist after the last batch
+    hold the rest, applied cell by cell in ``seq`` order.
     """
-    stored = spark.read.parquet(log_path).drop("batch_id")
-    is_rule = F.col("source")["db"] == "shop_config"
-    rules, data = stored.where(is_rule).dropDuplicates(["seq"]), stored.where(~is_rule)
-    data = data.withColumn("_sid", F.col("source")["server_id"]).dropDuplicates(["_sid", "seq"]).drop("_sid")
-    routed = route_as_of(data, rule_versions(rules), "dim")
-    img = F.when((F.col("op") == "d") | F.col("after").isNull(), F.col("before")).otherwise(F.col("after"))
-    cells = routed.select("sink_table", img[F.col("sink_row_key")].alias("row_key"), "seq", "op", "ts_ms",
-                          dims.restrict_cells(img, F.col("sink_columns")).alias("cells"))
+    routed = spark.read.parquet(f"{store}/routed").drop("batch_id").dropDuplicates(["server_id", "seq"])
+    rules = spark.read.parquet(f"{store}/rules").drop("batch_id").dropDuplicates(["seq"])
     dim_rules = rules.where(source_table() == dims.DIM_RULES)
     empties = (dim_rules.where(F.col("op").isin("u", "d")).select(F.col("before")["sink_table"].alias("sink_table"),
                                                                   "ts_ms")
                .unionByName(dim_rules.where(F.col("op") == "u").select(F.col("after")["sink_table"].alias("sink_table"),
                                                                        "ts_ms"))
                .groupBy("sink_table").agg(F.max("ts_ms").alias("emptied_at")))
-    cells = cells.join(empties, "sink_table", "left").where(
+    kept = routed.join(empties, "sink_table", "left").where(
         F.col("emptied_at").isNull() | (F.col("ts_ms") >= F.col("emptied_at")))
-    existing = dims.sync_dim_tables(rules).groupBy("sink_table").agg(
-        F.max_by("exists_after", F.struct("seq", "step")).alias("exists"))
-    applied = dims.apply_dim_changes(cells.drop("emptied_at"))
-    live = applied.join(existing.where("exists").select("sink_table"), "sink_table", "left_semi")
+    tables = spark.read.parquet(f"{store}/tables")
+    last = tables.agg(F.max("batch_id").alias("b"))
+    existing = tables.join(last, tables["batch_id"] == last["b"], "left_semi").select("sink_table")
+    applied = dims.apply_dim_changes(kept.drop("emptied_at"))
+    live = applied.join(existing, "sink_table", "left_semi")
     return live.select("sink_table", F.md5("row_key").alias("row_key"), F.col("row_key").alias("key_value"),
                        "col", "value")
 
@@ -281,7 +304,7 @@ def fact_routing_writer(topic: str, rules_path: str):
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        is_rule = F.col("source")["db"] == "shop_config"
+        is_rule = _is_rule()
         batch.where(is_rule).write.mode("overwrite").parquet(_delta(rules_path, batch_id))
         rules = spark.read.parquet(rules_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
         data = batch.where(~is_rule & F.col("op").isin("c", "r", "u"))
