@@ -285,3 +285,15 @@ def test_keyword_dictionary_longest_first(spark):
     assert plain == ["iphone15", "pro", "手", "机", "壳"]
     with_dict = [r["keyword"] for r in traffic.explode_keywords(df, "k", ["手机", "手机壳", "pro"]).collect()]
     assert with_dict == ["iphone15", "pro", "手机壳"]
+
+
+def test_small_side_broadcasts_only_within_its_bound(spark):
+    from shoplayer.session import small_side
+
+    rules = spark.createDataFrame([(i, str(i)) for i in range(5)], "k int, v string")
+    facts = spark.range(100).select((F.col("id") % 5).cast("int").alias("k"))
+    hinted = facts.join(small_side(rules, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" in hinted.lower()
+    plain = facts.join(small_side(rules, max_rows=3), "k")._jdf.queryExecution().analyzed().toString()
+    assert "broadcast" not in plain.lower()
+    assert facts.join(small_side(rules, max_rows=3), "k").count() == 100
