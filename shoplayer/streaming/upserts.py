@@ -119,11 +119,15 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
 
     One pass: each clean record is exploded into its branch rows ('error' with
     the whole record; 'start' without err; 'page' without err and arrays; one
-    'display' and one 'action' row per element of non-start records).
+    'display' and one 'action' row per element of non-start records).  Only
+    records saying ``is_new = '1'`` are joined to the device first days.
     """
     recs = applog.clean_records(parsed)
-    joined = recs.join(devices.select(F.col("mid").alias("_dm"), "first_day"), F.col("mid") == F.col("_dm"), "left")
     raw = F.col("rec.common.is_new")
+    ones = recs.where(raw == "1").join(devices.select(F.col("mid").alias("_dm"), "first_day"),
+                                       F.col("mid") == F.col("_dm"), "left").drop("_dm")
+    joined = ones.unionByName(recs.where(raw.isNull() | (raw != "1")).withColumn("first_day",
+                                                                                  F.lit(None).cast("date")))
     repaired = F.when(F.col("first_day").isNotNull() & F.col("event_ms").isNotNull() & (raw == "1")
                       & (F.col("day") != F.col("first_day")), F.lit("0")).otherwise(raw)
     full = applog.full_record(F.col("rec").withField("common.is_new", repaired))
