@@ -50,6 +50,47 @@ def line_versions(cdc: DataFrame) -> DataFrame:
         "ts_ms", "seq")
 
 
+def order_lines_core(cdc: DataFrame, admit_snapshot: bool = False) -> DataFrame:
+    """Order lines joined to every inserted order of their ``order_id``, partitioned by order id.
+
+    Lines and orders are each hash-partitioned once by order id; replay
+    removal and the inner join reuse that partitioning, so later joins on
+    the order id (payments, cancels) need no further shuffle of the lines.
+    """
+    a = F.col("after")
+    ops = ["c", "r"] if admit_snapshot else ["c"]
+    lines = keyed_distinct(_rows(
+        cdc, "order_detail", None, a["id"].alias("id"), a["order_id"].alias("order_id"),
+        a["sku_id"].alias("sku_id"), a["sku_name"].alias("sku_name"), a["create_time"].alias("create_time"),
+        a["sku_num"].alias("sku_num"), line_product(a["sku_num"], a["order_price"]).alias("split_original_amount"),
+        amount(a["split_activity_amount"]).alias("split_activity_amount"),
+        amount(a["split_coupon_amount"]).alias("split_coupon_amount"),
+        amount(a["split_total_amount"]).alias("split_total_amount"), "ts_ms"), "order_id")
+    orders = keyed_distinct(_rows(cdc, "order_info", ops, a["id"].alias("order_id"), a["user_id"].alias("user_id"),
+                                  a["province_id"].alias("province_id")), "order_id").drop("seq")
+    return lines.join(orders, "order_id", "inner")
+
+
+def attach_promotions(lines: DataFrame, cdc: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+    """Left-join activity and coupon inserts on the line id (several matches give several rows)."""
+    a = F.col("after")
+    activity = keyed_distinct(_rows(cdc, "order_detail_activity", ["c"], a["order_detail_id"].alias("a_line"),
+                                    a["activity_id"].alias("activity_id"),
+                                    a["activity_rule_id"].alias("activity_rule_id")), "a_line").drop("seq")
+    coupon = keyed_distinct(_rows(cdc, "order_detail_coupon", ["c"], a["order_detail_id"].alias("c_line"),
+                                  a["coupon_id"].alias("coupon_id")), "c_line").drop("seq")
+    joined = (lines.join(activity, F.col("id") == F.col("a_line"), "left")
+              .join(coupon, F.col("id") == F.col("c_line"), "left").drop("a_line", "c_line"))
+    return joined.withColumn("date_id", text_ms_date("create_time", zone))
+
+
+def _rows(cdc: DataFrame, table: str, only_ops, *cols) -> DataFrame:
+    cond = (source_table() == table) & F.col("after").isNotNull()
+    if only_ops is not None:
+        cond = cond & F.col("op").isin(only_ops)
+    return cdc.where(cond).select(*cols, "seq")
+
+
 def order_detail(cdc: DataFrame, admit_snapshot: bool = False, zone: str = SHOP_ZONE) -> DataFrame:
     """Order lines joined to their inserted order and to their activity and coupon rows.
 
@@ -59,33 +100,32 @@ def order_detail(cdc: DataFrame, admit_snapshot: bool = False, zone: str = SHOP_
     partitioned once by order id, activity and coupon rows once by line id;
     replay removal and the joins reuse those partitionings.
     """
-    a = F.col("after")
-    ops = ["c", "r"] if admit_snapshot else ["c"]
+    return attach_promotions(order_lines_core(cdc, admit_snapshot), cdc, zone).select(*LINE_COLUMNS)
 
-    def rows(table: str, only_ops, *cols) -> DataFrame:
-        cond = (source_table() == table) & a.isNotNull()
-        if only_ops is not None:
-            cond = cond & F.col("op").isin(only_ops)
-        return cdc.where(cond).select(*cols, "seq")
 
-    lines = keyed_distinct(rows(
-        "order_detail", None, a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
-        a["sku_name"].alias("sku_name"), a["create_time"].alias("create_time"), a["sku_num"].alias("sku_num"),
-        line_product(a["sku_num"], a["order_price"]).alias("split_original_amount"),
-        amount(a["split_activity_amount"]).alias("split_activity_amount"),
-        amount(a["split_coupon_amount"]).alias("split_coupon_amount"),
-        amount(a["split_total_amount"]).alias("split_total_amount"), "ts_ms"), "order_id")
-    orders = keyed_distinct(rows("order_info", ops, a["id"].alias("order_id"), a["user_id"].alias("user_id"),
-                                 a["province_id"].alias("province_id")), "order_id").drop("seq")
-    activity = keyed_distinct(rows("order_detail_activity", ["c"], a["order_detail_id"].alias("a_line"),
-                                   a["activity_id"].alias("activity_id"),
-                                   a["activity_rule_id"].alias("activity_rule_id")), "a_line").drop("seq")
-    coupon = keyed_distinct(rows("order_detail_coupon", ["c"], a["order_detail_id"].alias("c_line"),
-                                 a["coupon_id"].alias("coupon_id")), "c_line").drop("seq")
-    joined = (lines.join(orders, "order_id", "inner")
-              .join(activity, F.col("id") == F.col("a_line"), "left")
-              .join(coupon, F.col("id") == F.col("c_line"), "left"))
-    return joined.withColumn("date_id", text_ms_date("create_time", zone)).select(*LINE_COLUMNS)
+def paid_lines(cdc: DataFrame, dic: DataFrame, before_ms: int = 30 * 60 * 1000, after_ms: int = 5000) -> DataFrame:
+    """Order lines paid successfully, meeting payments on the lines' order-id partitioning.
+
+    Same result as :func:`payment_success` over :func:`order_detail`: the
+    payment join runs before the activity and coupon left joins, so the lines
+    are not shuffled again for it.
+    """
+    core = order_lines_core(cdc)
+    pays = transitions(cdc, "payment_info", "payment_status", PAYMENT_SUCCESS).select(
+        F.col("after")["order_id"].alias("order_id"), F.col("after")["payment_type"].alias("p_type"),
+        F.col("after")["callback_time"].alias("callback_time"), F.col("ts_ms").alias("p_ts"))
+    cond = ["order_id"]
+    paired = core.join(pays, cond, "inner").where(
+        F.col("ts_ms").between(F.col("p_ts") - F.lit(before_ms), F.col("p_ts") + F.lit(after_ms)))
+    full = attach_promotions(paired, cdc)
+    named = full.join(small_side(dic), F.col("p_type") == F.col("code"), "inner")
+    return named.select(
+        F.col("id").alias("order_detail_id"), "order_id", "user_id", "sku_id", "sku_name",
+        "province_id", "activity_id", "activity_rule_id", "coupon_id",
+        F.col("code").alias("payment_type_code"), F.col("name").alias("payment_type_name"),
+        "callback_time", "sku_num", "split_original_amount", "split_activity_amount",
+        "split_coupon_amount", "split_total_amount",
+        F.col("split_total_amount").alias("split_payment_amount"), F.col("p_ts").alias("ts_ms"))
 
 
 def latest_line_rows(lines: DataFrame) -> DataFrame:

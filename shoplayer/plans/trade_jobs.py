@@ -55,8 +55,7 @@ def order_cancel_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def payment_success_facts(spark: SparkSession, base: str) -> DataFrame:
     """Order lines paid successfully, with the payment type name."""
-    db = _db(spark, base)
-    return trade.payment_success(db, trade.order_detail(db), dims.dictionary(_dim(spark, base)))
+    return trade.paid_lines(_db(spark, base), dims.dictionary(_dim(spark, base)))
 
 
 def order_refund_facts(spark: SparkSession, base: str) -> DataFrame:
