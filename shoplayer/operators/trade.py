@@ -150,6 +150,27 @@ def order_cancel(cdc: DataFrame, lines: DataFrame) -> DataFrame:
     return out.select(*order)
 
 
+def cancelled_lines(cdc: DataFrame) -> DataFrame:
+    """Latest order-line rows of orders cancelled while unpaid, on the lines' order-id partitioning.
+
+    Same result as :func:`order_cancel` over :func:`order_detail`: the latest
+    version per line is found by a window over ``(order_id, id)`` and the
+    cancels are joined on the order id, both without shuffling the lines
+    again; activities and coupons are attached last.
+    """
+    core = order_lines_core(cdc)
+    latest = core.withColumn("_max", F.max("seq").over(Window.partitionBy("order_id", "id"))).where(
+        F.col("seq") == F.col("_max")).drop("_max", "ts_ms")
+    cancels = transitions(cdc, "order_info", "order_status", ORDER_CANCELLED, ORDER_UNPAID).select(
+        F.col("after")["id"].alias("order_id"),
+        F.col("after")["operate_time"].alias("cancel_time"), F.col("ts_ms").alias("ts_ms"))
+    joined = attach_promotions(latest.join(cancels, "order_id", "inner"), cdc)
+    return joined.select("id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
+                         "activity_rule_id", "coupon_id", "date_id", "cancel_time", "sku_num",
+                         "split_original_amount", "split_activity_amount", "split_coupon_amount",
+                         "split_total_amount", "ts_ms")
+
+
 def payment_success(cdc: DataFrame, lines: DataFrame, dic: DataFrame,
                     before_ms: int = 30 * 60 * 1000, after_ms: int = 5000) -> DataFrame:
     """Payments reaching success paired with their order's lines within a time range.

@@ -49,8 +49,7 @@ def order_detail_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def order_cancel_facts(spark: SparkSession, base: str) -> DataFrame:
     """Latest order lines of orders cancelled while unpaid, with the cancel time."""
-    db = _db(spark, base)
-    return trade.order_cancel(db, trade.order_detail(db))
+    return trade.cancelled_lines(_db(spark, base))
 
 
 def payment_success_facts(spark: SparkSession, base: str) -> DataFrame:
