@@ -14,7 +14,17 @@ from shoplayer.functions.timefmt import add_time_columns
 from shoplayer.operators import dims, lookups, trade, windows
 from shoplayer.sources import changelog
 from shoplayer.sources.changelog import AMOUNT, read_table
-from shoplayer.sources.topics import compact
+from shoplayer.sources.topics import compact, read_topic, write_topic
+from shoplayer.session import new_run_dir
+
+
+def through_topic(spark: SparkSession, facts: DataFrame, label: str, key: list[str],
+                  offset: str | None = None) -> DataFrame:
+    """Write fact rows to a keyed topic (JSON key and value) and return them read back from it."""
+    path = f"{new_run_dir(spark, label)}/topic"
+    write_topic(facts, path, batch_id=0, key=key, offset=offset)
+    back = read_topic(spark, path, facts.schema)
+    return back.select(*facts.columns)
 
 
 def _db(spark: SparkSession, base: str) -> DataFrame:
@@ -43,38 +53,42 @@ def payment_status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 
 def order_detail_facts(spark: SparkSession, base: str) -> DataFrame:
-    """Order lines with their order's user and province and their activity and coupon."""
-    return trade.order_detail(_db(spark, base))
+    """Order lines with their order's user and province and their activity and coupon, via the upsert topic."""
+    return through_topic(spark, trade.order_detail(_db(spark, base)), "order-lines", ["id"], "seq")
 
 
 def order_cancel_facts(spark: SparkSession, base: str) -> DataFrame:
     """Latest order lines of orders cancelled while unpaid, with the cancel time."""
-    return trade.cancelled_lines(_db(spark, base))
+    return through_topic(spark, trade.cancelled_lines(_db(spark, base)), "order-cancels", ["id"])
 
 
 def payment_success_facts(spark: SparkSession, base: str) -> DataFrame:
     """Order lines paid successfully, with the payment type name."""
-    return trade.paid_lines(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.paid_lines(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    return through_topic(spark, facts, "paid-lines", ["order_detail_id"])
 
 
 def order_refund_facts(spark: SparkSession, base: str) -> DataFrame:
     """Refund requests with refund type and reason names."""
-    return trade.order_refund(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.order_refund(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    return through_topic(spark, facts, "order-refunds", ["id"])
 
 
 def refund_payment_facts(spark: SparkSession, base: str) -> DataFrame:
     """Successful refund payments with the refund, the order's province and the payment type."""
-    return trade.refund_payment(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.refund_payment(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    return through_topic(spark, facts, "refund-payments", ["id"])
 
 
 def comment_info_facts(spark: SparkSession, base: str) -> DataFrame:
     """Review facts with the grade name from the current dictionary."""
-    return trade.comment_info(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.comment_info(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    return through_topic(spark, facts, "review-facts", ["id"])
 
 
 def cart_add_facts(spark: SparkSession, base: str) -> DataFrame:
     """Cart additions: new cart rows and quantity increases."""
-    return trade.cart_add(_db(spark, base))
+    return through_topic(spark, trade.cart_add(_db(spark, base)), "cart-adds", ["id"])
 
 
 def signed_line_revisions(spark: SparkSession, base: str) -> DataFrame:
