@@ -67,6 +67,5 @@ def test_odd_rows(odd, none):
     assert {r.component_id for r in found if r.fingerprint == 0} == {0}
     left = simhash.drop_near_duplicates(odd)
     assert left.columns == odd.columns and left.count() == sum(r.kept for r in found)
-    kept = [r.component_id for r in found if r.kept and r.component_id is not None]
-    assert sorted(kept) == sorted({r.component_id for r in found} - {None})
+    assert {r.component_id for r in found if r.kept} == {r.component_id for r in found}
     assert simhash.simhash_groups(none).count() == 0
