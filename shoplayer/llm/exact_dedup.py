@@ -24,8 +24,8 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def keyed_state(records: DataFrame, label: str) -> DataFrame:
-    """Run ``records`` through the stream and return its entries: ``digest``, ``best``, ``group_size``.
+def keyed_state(records: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Run ``records`` through the stream; return them as stored, and the state: ``digest``, ``best``, ``group_size``.
 
     ``best`` is the least of the records' ``place`` values.  The state lies in
     RocksDB with its checkpoint in the shared folder, so a restarted or moved
@@ -50,7 +50,25 @@ def keyed_state(records: DataFrame, label: str) -> DataFrame:
     kind = records.schema["place"].dataType.simpleString()
     entries = spark.read.schema(f"digest string, best {kind}, group_size long, batch long").parquet(f"{base}/state*")
     latest = entries.groupBy("digest").agg(F.max_by(F.struct("best", "group_size"), "batch").alias("entry"))
-    return stored(latest.select("digest", "entry.*"), label)
+    return spark.read.parquet(f"{base}/records"), stored(latest.select("digest", "entry.*"), label)
+
+
+#: Words of 64 bits in the largest filter; it is broadcast, so this bounds its size.
+FILTER_WORDS = 1 << 20
+
+
+def with_digest_in(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` is in ``digests``, and a few others, without moving any row.
+
+    A bit is set for each digest, about 64 bits to a digest until the filter has
+    its full size.  Beyond that more other rows pass, so callers must not rely on
+    the rest being gone.
+    """
+    words = min(FILTER_WORDS, max(1, digests.count()))
+    word, bit = F.pmod(F.xxhash64("digest"), F.lit(words)), F.pmod(F.xxhash64("digest", F.lit(1)), F.lit(64)).cast("int")
+    filled = stored(digests.groupBy(word.alias("__word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(digest, 1), 64) as int))")).alias("__bits")), "digest-filter")
+    return rows.withColumn("__word", word).join(F.broadcast(filled), "__word") \
+        .where(F.getbit("__bits", bit) == 1).drop("__word", "__bits")
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,16 +86,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     content = F.translate("text", WHITE_SPACE, "")
     place = F.struct((-F.char_length("text")).alias("shorter"), F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
     records = rows.select(place.alias("place"), digest(content).alias("digest"))
-    state = keyed_state(records, "exact-dedup")
+    records, state = keyed_state(records, "exact-dedup")
 
     repeated = stored(state.where("group_size > 1"), "repeated")
-    hits = stored(rows.select(place.alias("place"), content.alias("content"), digest(content).alias("digest"))
-                  .join(repeated.select("digest"), "digest", "left_semi"), "hits")
-    held = repeated.join(hits.select("digest", "place", F.col("content").alias("held")), "digest") \
-        .where(F.col("place") == F.col("best")).select("digest", "held")
+    hits = stored(with_digest_in(rows.select(place.alias("place"), content.alias("content"), digest(content).alias("digest")), repeated), "hits")
+    held = repeated.select("digest", F.col("best").alias("place")).join(hits, ["digest", "place"]).select("digest", F.col("content").alias("held"))
     clashes = stored(hits.join(stored(held, "held"), "digest").where("content <> held").select("digest").distinct(), "clashes")
 
-    found = stored(records, "records").join(state, "digest")
+    found = records.join(state, "digest")
     if not clashes.isEmpty():
         apart = hits.join(clashes, "digest")
         groups = apart.groupBy("digest", "content").agg(F.min("place").alias("best"), F.count("*").alias("group_size"))
