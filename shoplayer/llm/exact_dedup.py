@@ -17,7 +17,11 @@ from shoplayer.llm.common import ROW, stored, with_row_key, without_rows
 from shoplayer.session import new_run_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on the executors' disks.  Without preallocated files, many small partitions take no more room than they fill.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -34,9 +38,9 @@ def keyed_state(records: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     spark = records.sparkSession
     base = new_run_dir(spark, label)
     records.write.parquet(f"{base}/records")
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(provider, None)
-    spark.conf.set(provider, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (spark.readStream.schema(records.schema).parquet(f"{base}/records")
          .groupBy("digest").agg(F.min("place").alias("best"), F.count("*").alias("group_size"))
@@ -46,7 +50,8 @@ def keyed_state(records: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
                        .write.mode("overwrite").parquet(f"{base}/state/part={batch}"))
          .start().awaitTermination())
     finally:
-        spark.conf.unset(provider) if before is None else spark.conf.set(provider, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     kind = records.schema["place"].dataType.simpleString()
     entries = spark.read.schema(f"digest string, best {kind}, group_size long, batch long").parquet(f"{base}/state*")
     latest = entries.groupBy("digest").agg(F.max_by(F.struct("best", "group_size"), "batch").alias("entry"))
