@@ -40,9 +40,33 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     raise ValueError("the stored rows have no positions")
 
 
+#: Words of 64 bits in the largest filter; it is broadcast, so this bounds its size.
+FILTER_WORDS = 1 << 20
+MAYBE = "__maybe"
+
+
+def marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Add ``MAYBE``: true for every row whose ``key`` is in ``keys`` and for few others.  No row moves.
+
+    The filter has a word of 64 bits for each key until it reaches its full
+    size; beyond that more other rows are marked.  Callers decide on the marked
+    rows exactly.
+    """
+    words = min(FILTER_WORDS, max(1, keys.count()))
+    word, bit = f"pmod(xxhash64({key}), {words})", f"cast(pmod(xxhash64({key}, 1), 64) as int)"
+    filled = stored(keys.groupBy(F.expr(word).alias("__word")).agg(F.bit_or(F.expr(f"shiftleft(1L, {bit})")).alias("__bits")), "key-filter")
+    return rows.withColumn("__word", F.expr(word)).join(F.broadcast(filled), "__word", "left") \
+        .withColumn(MAYBE, F.coalesce(F.expr(f"getbit(__bits, {bit}) = 1"), F.lit(False))).drop("__word", "__bits")
+
+
 def without_rows(keyed_docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ``ROW`` is not in ``dropped``, with their own columns only."""
-    return keyed_docs.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+    """The documents whose ``ROW`` is not in ``dropped``, with their own columns only.
+
+    Only documents that a filter marks are joined; all others stay where they are.
+    """
+    rows = marked(keyed_docs, dropped.select(ROW), ROW)
+    unsure = rows.where(MAYBE).join(dropped.select(ROW), ROW, "left_anti")
+    return rows.where(f"not {MAYBE}").unionByName(unsure).drop(ROW, MAYBE)
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:

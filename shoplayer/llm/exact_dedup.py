@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import ROW, stored, with_row_key, without_rows
+from shoplayer.llm.common import MAYBE, ROW, marked, stored, with_row_key, without_rows
 from shoplayer.session import new_run_dir
 
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -58,24 +58,6 @@ def keyed_state(records: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
     return spark.read.parquet(f"{base}/records"), stored(latest.select("digest", "entry.*"), label)
 
 
-#: Words of 64 bits in the largest filter; it is broadcast, so this bounds its size.
-FILTER_WORDS = 1 << 20
-
-
-def with_digest_in(rows: DataFrame, digests: DataFrame) -> DataFrame:
-    """The rows whose ``digest`` is in ``digests``, and a few others, without moving any row.
-
-    A bit is set for each digest, about 64 bits to a digest until the filter has
-    its full size.  Beyond that more other rows pass, so callers must not rely on
-    the rest being gone.
-    """
-    words = min(FILTER_WORDS, max(1, digests.count()))
-    word, bit = F.pmod(F.xxhash64("digest"), F.lit(words)), F.pmod(F.xxhash64("digest", F.lit(1)), F.lit(64)).cast("int")
-    filled = stored(digests.groupBy(word.alias("__word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(pmod(xxhash64(digest, 1), 64) as int))")).alias("__bits")), "digest-filter")
-    return rows.withColumn("__word", word).join(F.broadcast(filled), "__word") \
-        .where(F.getbit("__bits", bit) == 1).drop("__word", "__bits")
-
-
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document: its ``ROW``, ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``digest``.
@@ -94,9 +76,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     records, state = keyed_state(records, "exact-dedup")
 
     repeated = stored(state.where("group_size > 1"), "repeated")
-    hits = stored(with_digest_in(rows.select(place.alias("place"), content.alias("content"), digest(content).alias("digest")), repeated), "hits")
+    texts = rows.select(place.alias("place"), content.alias("content"), digest(content).alias("digest"))
+    hits = stored(marked(texts, repeated, "digest").where(MAYBE).drop(MAYBE), "hits")
     held = repeated.select("digest", F.col("best").alias("place")).join(hits, ["digest", "place"]).select("digest", F.col("content").alias("held"))
-    clashes = stored(hits.join(stored(held, "held"), "digest").where("content <> held").select("digest").distinct(), "clashes")
+    # Written before they are made distinct, so that Spark may split the join of a text with very many copies.
+    clashes = stored(hits.join(stored(held, "held"), "digest").where("content <> held").select("digest"), "clashes").distinct()
 
     found = records.join(state, "digest")
     if not clashes.isEmpty():

@@ -97,7 +97,8 @@ def mixed_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     keyed = with_row_key(docs)
     epochs = mix(keyed, labelled_quality(labels)).where("epochs > 0").select(ROW, F.col("epochs").alias("__epochs"))
     repeats = F.explode(F.sequence(F.lit(1), F.col("__epochs").cast("int")))
-    return keyed.join(stored(epochs, "mix-epochs"), ROW).select(*[keyed[c] for c in docs.columns if c != ROW], repeats.alias("__epoch")).drop("__epoch")
+    # Nearly every document has a row here, so the table is never worth broadcasting.
+    return keyed.join(stored(epochs, "mix-epochs").hint("merge"), ROW).select(*[keyed[c] for c in docs.columns if c != ROW], repeats.alias("__epoch")).drop("__epoch")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
