@@ -22,9 +22,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def usable_millis(ms: Column) -> Column:
+    """Epoch millis of the years 1 to 9999; any other number is no time and gives null."""
+    return F.when(ms.between(-62135596800000, 253402300799999), ms)
+
+
 def local_wall_time(ms: Column | str, zone: str = SHOP_ZONE) -> Column:
     """Epoch millis as a TIMESTAMP_NTZ holding the wall-clock time in ``zone``."""
-    instant = F.timestamp_millis(_col(ms))
+    instant = F.timestamp_millis(usable_millis(_col(ms)))
     return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplayer.functions.timefmt import local_date
+from shoplayer.functions.timefmt import local_date, usable_millis
 from shoplayer.session import SHOP_ZONE, spread
 
 END_MARK = "__end_of_line__"
@@ -63,8 +63,8 @@ def full_record(rec: Column) -> Column:
 
 
 def to_millis(v: Column) -> Column:
-    """Epoch value in millis; values below 10^10 are seconds."""
-    return F.when(v < F.lit(SECONDS_LIMIT), v * F.lit(1000)).otherwise(v)
+    """Epoch value in millis; values below 10^10 are seconds, and one outside the calendar gives null."""
+    return usable_millis(F.when(v < F.lit(SECONDS_LIMIT), F.try_multiply(v, F.lit(1000))).otherwise(v))
 
 
 def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE, with_rid: bool = True) -> DataFrame:

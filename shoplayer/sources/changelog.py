@@ -76,8 +76,8 @@ def amount_or_zero(c: Column) -> Column:
 
 
 def line_product(qty: Column, price: Column) -> Column:
-    """``qty * price`` as DECIMAL(16,2) from text; null if either is not a number."""
-    return (qty.try_cast(AMOUNT) * price.try_cast(AMOUNT)).cast(AMOUNT)
+    """``qty * price`` as DECIMAL(16,2) from text; null if either is not a number or the product is too large."""
+    return (qty.try_cast(AMOUNT) * price.try_cast(AMOUNT)).try_cast(AMOUNT)
 
 
 def select_changes(cdc: DataFrame, table: str, ops: Iterable[str], fields: Sequence[str]) -> DataFrame:

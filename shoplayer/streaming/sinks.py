@@ -15,15 +15,29 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplayer.sources.topics import write_serving, write_topic
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start(df: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None],
           output_mode: str = "append", trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
-    """Start a checkpointed query that hands each micro-batch to ``write_batch``."""
+    """Start a checkpointed query that hands each micro-batch to ``write_batch``.
+
+    Its state lies in RocksDB, which the keyed state of the jobs needs, whatever
+    the session uses; a query keeps the settings that it was started with.
+    """
     writer = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id)))
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
 
 def serving_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):

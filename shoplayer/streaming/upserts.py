@@ -114,11 +114,16 @@ def log_split_writer(out: str, devices: str, zone: str = "+08:00"):
     return write
 
 
+# "is_new": "1" of the flat object "common", with what stands before it.
+NEW_FLAG = (r'("common"\s*:\s*\{(?:\s*"(?:[^"\\]|\\.)*+"\s*:\s*(?:"(?:[^"\\]|\\.)*+"|[^",{}\[\]]++)\s*,)*?'
+            r'\s*"is_new"\s*:\s*)"1"')
+
+
 def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     """Output rows of the log job: ``branch, dt, value`` (the record as JSON, or the dirty line).
 
     One pass: each clean record is exploded into its branch rows ('error' with
-    the whole record; 'start' without err; 'page' without err and arrays; one
+    the record as it came, unknown fields included, but for a repaired flag; 'start' without err; 'page' without err and arrays; one
     'display' and one 'action' row per element of non-start records).  Only
     records saying ``is_new = '1'`` are joined to the device first days.
     """
@@ -131,14 +136,16 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     repaired = F.when(F.col("first_day").isNotNull() & F.col("event_ms").isNotNull() & (raw == "1")
                       & (F.col("day") != F.col("first_day")), F.lit("0")).otherwise(raw)
     full = applog.full_record(F.col("rec").withField("common.is_new", repaired))
-    base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"))
-    r = F.col("r")
-    has_start = r["start"].isNotNull()
+    whole = F.when(repaired == raw, F.col("line")).when(raw.isNull(), F.col("line")) \
+        .otherwise(F.regexp_replace("line", NEW_FLAG, '$1"0"'))
+    base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"), whole.alias("whole"),
+                         F.col("rec.err").isNotNull().alias("has_err"), F.col("rec.start").isNotNull().alias("has_start"))
+    r, has_start = F.col("r"), F.col("has_start")
 
     def row(branch: str, value) -> F.Column:
         return F.struct(F.lit(branch).alias("branch"), F.to_json(value).alias("value"))
     main = F.filter(F.array(
-        F.when(r["err"].isNotNull(), row("error", r)),
+        F.when(F.col("has_err"), F.struct(F.lit("error").alias("branch"), F.col("whole").alias("value"))),
         F.when(has_start, row("start", r.dropFields("err")))
          .otherwise(row("page", r.dropFields("err", "displays", "actions")))), lambda x: x.isNotNull())
     displays = F.transform(F.coalesce(r["displays"], F.array()), lambda e: row(

@@ -6,7 +6,9 @@ log lines (some deliberately malformed).
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
 import re
 from decimal import Decimal
 
@@ -18,7 +20,8 @@ from shoplayer.operators import cart, dims, html, moderation, trade, traffic, wi
 from shoplayer.operators.calendar import day_spine, missing_days
 from shoplayer.plans.ods_jobs import archive_buckets
 from shoplayer.plans.traffic_jobs import repaired_page_views
-from shoplayer.sources import applog
+from shoplayer.sources import applog, changelog
+from shoplayer.streaming import upserts
 
 CHANGE_SCHEMA = ("seq bigint, op string, before map<string,string>, after map<string,string>, "
                  "source map<string,string>, ts_ms bigint")
@@ -201,12 +204,22 @@ def test_contained_terms_leftmost_longest(spark):
     assert out["violation_msg"] == "abc, c d, x.y"
 
 
-def test_automaton_matches_regex(spark):
-    words = ["ab", "abc", "bcd", "q河", "河水"]
-    texts = spark.createDataFrame([("xabcd q河水 abab",), ("",)], "msg string")
-    regex = texts.select(moderation.contained_words(F.col("msg"), words).alias("w")).collect()
-    auto = texts.select(moderation._automaton_matcher(words)(F.col("msg")).alias("w")).collect()
-    assert [r["w"] for r in regex] == [r["w"] for r in auto]
+def test_contained_words_match_a_plain_scan_for_any_list(spark):
+    rng = random.Random(1)
+    word = lambda most: "".join(rng.choice("abc\\E.河") for _ in range(rng.randrange(1, most)))
+    for size, most in ((3, 4), (40, 6), (6000, 9)):
+        listed = {word(most) for _ in range(size)}
+        words = sorted(listed)
+        texts = ["".join(rng.choice("abc\\E.河 ") for _ in range(40)) for _ in range(300)] + ["", "ccbbcaaabc"]
+        rows = spark.createDataFrame(list(enumerate(texts)), "k int, msg string")
+        found = {r.k: r.w for r in rows.select("k", moderation.contained_words(F.col("msg"), words).alias("w")).collect()}
+        for k, text in enumerate(texts):
+            at, want = 0, []
+            while at < len(text):
+                fits = [text[at:end] for end in range(at + 1, at + most) if text[at:end] in listed]
+                want += fits[-1:]
+                at += len(fits[-1]) if fits else 1
+            assert found[k] == want, (text, words[:50])
 
 
 def test_storage_keys_example(spark):
@@ -297,3 +310,21 @@ def test_small_side_broadcasts_only_within_its_bound(spark):
     plain = facts.join(small_side(rules, max_rows=3), "k")._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in plain.lower()
     assert facts.join(small_side(rules, max_rows=3), "k").count() == 100
+
+
+def test_log_branches_keep_errors_and_unknown_fields(spark):
+    # Made-up log lines: text where objects are usual, fields the schema doesn't know, and a time outside the calendar.
+    lines = ['{"common":{"zone":"z","mid":"m","is_new":"1"},"err":"boom","page":{"page_id":"home","refer":"r"},"extra":[1],"ts":1772500000000}',
+             '{"common":{"mid":"m"},"start":"icon","ts":1772400000000}',
+             '{"common":{"mid":"n"},"page":{"page_id":"home"},"ts":99999999999999999}']
+    log = spark.createDataFrame([("f", dt.datetime(2026, 3, 3), x) for x in lines], "file_name string, received_at timestamp, line string")
+    devices = spark.createDataFrame([("m", dt.date(2026, 3, 1))], "mid string, first_day date")
+    out = upserts.branch_rows(applog.parse_records(log), devices).collect()
+    assert sorted(r.branch for r in out) == ["error", "page", "page", "start"]
+    assert next(r.value for r in out if r.branch == "error") == lines[0].replace('"is_new":"1"', '"is_new":"0"')
+    assert [r.dt for r in out if r.dt is None] == [None]
+
+
+def test_amounts_beyond_the_column_are_no_amounts(spark):
+    rows = spark.createDataFrame([("99999999999999", "99999999999999"), ("2", "1.50")], "q string, p string")
+    assert [str(r.a) for r in rows.select(changelog.line_product(F.col("q"), F.col("p")).alias("a")).collect()] == ["None", "3.00"]
