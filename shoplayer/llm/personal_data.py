@@ -7,7 +7,6 @@ expands from the anchor to the item's boundaries and validates it.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 
