@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import text_ms_date
 from shoplayer.session import SHOP_ZONE, small_side
-from shoplayer.sources.changelog import (AMOUNT, amount, changes_of, keyed_distinct, line_product, source_table,
+from shoplayer.sources.changelog import (AMOUNT, amount, changes_of, keyed_distinct, line_product, of_tables,
                                          transitions)
 
 LINE_COLUMNS = ["id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
@@ -21,6 +21,9 @@ LINE_COLUMNS = ["id", "order_id", "user_id", "sku_id", "sku_name", "province_id"
                 "split_original_amount", "split_activity_amount", "split_coupon_amount",
                 "split_total_amount", "ts_ms", "seq"]
 
+# Tables that an order line is joined from.
+LINE_TABLES = ["order_detail", "order_info", "order_detail_activity", "order_detail_coupon"]
+
 # Status codes of the shop's order, payment and refund processes.
 ORDER_UNPAID, ORDER_CANCELLED, ORDER_REFUND_REQUESTED, ORDER_REFUNDED = "1001", "1003", "1005", "1006"
 PAYMENT_SUCCESS = "1602"
@@ -85,7 +88,7 @@ def attach_promotions(lines: DataFrame, cdc: DataFrame, zone: str = SHOP_ZONE) -
 
 
 def _rows(cdc: DataFrame, table: str, only_ops, *cols) -> DataFrame:
-    cond = (source_table() == table) & F.col("after").isNotNull()
+    cond = of_tables(cdc, [table]) & F.col("after").isNotNull()
     if only_ops is not None:
         cond = cond & F.col("op").isin(only_ops)
     return cdc.where(cond).select(*cols, "seq")
@@ -106,12 +109,14 @@ def order_detail(cdc: DataFrame, admit_snapshot: bool = False, zone: str = SHOP_
 def paid_lines(cdc: DataFrame, dic: DataFrame, before_ms: int = 30 * 60 * 1000, after_ms: int = 5000) -> DataFrame:
     """Order lines paid successfully, meeting payments on the lines' order-id partitioning.
 
-    Same result as :func:`payment_success` over :func:`order_detail`: the
-    payment join runs before the activity and coupon left joins, so the lines
-    are not shuffled again for it.
+    A line pairs when its ``ts_ms`` lies in ``[pay - before_ms, pay + after_ms]``
+    (ends included); pairs whose payment type is not in the dictionary drop.
+    The payment join runs before the activity and coupon left joins, so the
+    lines are not shuffled again for it.
     """
     core = order_lines_core(cdc)
-    pays = transitions(cdc, "payment_info", "payment_status", PAYMENT_SUCCESS).select(
+    pays = transitions(
+        cdc, "payment_info", "payment_status", PAYMENT_SUCCESS,
         F.col("after")["order_id"].alias("order_id"), F.col("after")["payment_type"].alias("p_type"),
         F.col("after")["callback_time"].alias("callback_time"), F.col("ts_ms").alias("p_ts"))
     cond = ["order_id"]
@@ -136,9 +141,9 @@ def latest_line_rows(lines: DataFrame) -> DataFrame:
 
 def order_cancel(cdc: DataFrame, lines: DataFrame) -> DataFrame:
     """Latest order-line rows of orders cancelled from the unpaid state, with the cancel time."""
-    cancels = transitions(cdc, "order_info", "order_status", ORDER_CANCELLED, ORDER_UNPAID).select(
-        F.col("after")["id"].alias("order_id"),
-        F.col("after")["operate_time"].alias("cancel_time"), F.col("ts_ms").alias("cancel_ts"))
+    cancels = transitions(
+        cdc, "order_info", "order_status", ORDER_CANCELLED, F.col("after")["id"].alias("order_id"),
+        F.col("after")["operate_time"].alias("cancel_time"), F.col("ts_ms").alias("cancel_ts"), from_=ORDER_UNPAID)
     latest = latest_line_rows(lines).drop("ts_ms", "create_time", "seq")
     joined = latest.join(cancels, "order_id", "inner")
     cols = [c for c in LINE_COLUMNS if c not in ("create_time", "ts_ms", "seq")]
@@ -161,9 +166,9 @@ def cancelled_lines(cdc: DataFrame) -> DataFrame:
     core = order_lines_core(cdc)
     latest = core.withColumn("_max", F.max("seq").over(Window.partitionBy("order_id", "id"))).where(
         F.col("seq") == F.col("_max")).drop("_max", "ts_ms")
-    cancels = transitions(cdc, "order_info", "order_status", ORDER_CANCELLED, ORDER_UNPAID).select(
-        F.col("after")["id"].alias("order_id"),
-        F.col("after")["operate_time"].alias("cancel_time"), F.col("ts_ms").alias("ts_ms"))
+    cancels = transitions(
+        cdc, "order_info", "order_status", ORDER_CANCELLED, F.col("after")["id"].alias("order_id"),
+        F.col("after")["operate_time"].alias("cancel_time"), F.col("ts_ms"), from_=ORDER_UNPAID)
     joined = attach_promotions(latest.join(cancels, "order_id", "inner"), cdc)
     return joined.select("id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id",
                          "activity_rule_id", "coupon_id", "date_id", "cancel_time", "sku_num",
@@ -171,28 +176,6 @@ def cancelled_lines(cdc: DataFrame) -> DataFrame:
                          "split_total_amount", "ts_ms")
 
 
-def payment_success(cdc: DataFrame, lines: DataFrame, dic: DataFrame,
-                    before_ms: int = 30 * 60 * 1000, after_ms: int = 5000) -> DataFrame:
-    """Payments reaching success paired with their order's lines within a time range.
-
-    A line pairs when its ``ts_ms`` lies in ``[pay - before_ms, pay + after_ms]``
-    (ends included); pairs whose payment type is not in the dictionary drop.
-    """
-    pays = transitions(cdc, "payment_info", "payment_status", PAYMENT_SUCCESS).select(
-        F.col("after")["order_id"].alias("p_order"), F.col("after")["payment_type"].alias("p_type"),
-        F.col("after")["callback_time"].alias("callback_time"), F.col("ts_ms").alias("p_ts"))
-    cond = ((F.col("order_id") == F.col("p_order"))
-            & F.col("ts_ms").between(F.col("p_ts") - F.lit(before_ms), F.col("p_ts") + F.lit(after_ms)))
-    paired = lines.join(pays, cond, "inner").join(small_side(dic), F.col("p_type") == F.col("code"), "inner")
-    return paired.select(
-        F.col("id").alias("order_detail_id"), "order_id", "user_id", "sku_id", "sku_name",
-        "province_id", "activity_id", "activity_rule_id", "coupon_id",
-        F.col("code").alias("payment_type_code"), F.col("name").alias("payment_type_name"),
-        "callback_time", "sku_num", "split_original_amount", "split_activity_amount",
-        "split_coupon_amount", "split_total_amount",
-        F.col("split_total_amount").alias("split_payment_amount"), F.col("p_ts").alias("ts_ms"))
-
-
 def order_refund(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Refund requests joined to their order's move to refund-requested, with type and reason names."""
     a = F.col("after")
@@ -202,8 +185,8 @@ def order_refund(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> DataF
         a["refund_type"].alias("refund_type_code"), a["refund_reason_type"].alias("refund_reason_type_code"),
         a["refund_reason_txt"].alias("refund_reason_txt"), a["refund_num"].alias("refund_num"),
         amount(a["refund_amount"]).alias("refund_amount"), "ts_ms")
-    orders = transitions(cdc, "order_info", "order_status", ORDER_REFUND_REQUESTED).select(
-        a["id"].alias("o_id"), a["province_id"].alias("province_id"))
+    orders = transitions(cdc, "order_info", "order_status", ORDER_REFUND_REQUESTED,
+                         a["id"].alias("o_id"), a["province_id"].alias("province_id"))
     dic = small_side(dic)
     types = dic.select(F.col("code").alias("t_code"), F.col("name").alias("refund_type_name"))
     reasons = dic.select(F.col("code").alias("r_code"), F.col("name").alias("refund_reason_type_name"))
@@ -220,15 +203,15 @@ def order_refund(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> DataF
 def refund_payment(cdc: DataFrame, dic: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Successful refund payments joined to the finished refund and the refunded order."""
     a = F.col("after")
-    pays = transitions(cdc, "refund_payment", "refund_status", PAYMENT_SUCCESS).select(
-        a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
+    pays = transitions(
+        cdc, "refund_payment", "refund_status", PAYMENT_SUCCESS, a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
         a["payment_type"].alias("payment_type"), a["callback_time"].alias("callback_time"),
         F.col("ts_ms").alias("ts"))
-    refunds = transitions(cdc, "order_refund_info", "refund_status", REFUND_FINISHED).select(
-        a["order_id"].alias("r_order"), a["sku_id"].alias("r_sku"), a["user_id"].alias("user_id"),
+    refunds = transitions(
+        cdc, "order_refund_info", "refund_status", REFUND_FINISHED, a["order_id"].alias("r_order"), a["sku_id"].alias("r_sku"), a["user_id"].alias("user_id"),
         a["refund_num"].alias("refund_num"), amount(a["refund_amount"]).alias("refund_amount"))
-    orders = transitions(cdc, "order_info", "order_status", ORDER_REFUNDED).select(
-        a["id"].alias("o_id"), a["province_id"].alias("province_id"))
+    orders = transitions(cdc, "order_info", "order_status", ORDER_REFUNDED,
+                         a["id"].alias("o_id"), a["province_id"].alias("province_id"))
     joined = (pays.join(refunds, (F.col("order_id") == F.col("r_order"))
                         & (F.col("sku_id") == F.col("r_sku")), "inner")
               .join(orders, F.col("order_id") == F.col("o_id"), "inner")
@@ -281,11 +264,11 @@ def revision_lines(cdc: DataFrame) -> DataFrame:
     over ``(order_id, id)``, reuse that partitioning without another shuffle.
     """
     a = F.col("after")
-    orders = (cdc.where((source_table() == "order_info") & (F.col("op") == "c") & a.isNotNull())
+    orders = (cdc.where((of_tables(cdc, ["order_info"])) & (F.col("op") == "c") & a.isNotNull())
               .select(a["id"].alias("order_id"), a["province_id"].alias("province_id"), "seq")
               .transform(lambda df: keyed_distinct(df, "order_id"))
               .groupBy("order_id").agg(F.min_by("province_id", "seq").alias("province_id")))
-    lines = (cdc.where((source_table() == "order_detail") & a.isNotNull())
+    lines = (cdc.where((of_tables(cdc, ["order_detail"])) & a.isNotNull())
              .select(a["id"].alias("id"), a["order_id"].alias("order_id"), a["sku_id"].alias("sku_id"),
                      line_product(a["sku_num"], a["order_price"]).alias("split_original_amount"),
                      amount(a["split_activity_amount"]).alias("split_activity_amount"),

@@ -43,7 +43,7 @@ def run_log_job(spark: SparkSession, raw_lines: DataFrame, out: str) -> None:
     split, instead of being parsed twice.
     """
     parsed = materialize(applog.parse_records(raw_lines), spark, "parsed-log")
-    devices = traffic.first_days(parsed).withColumnRenamed("_fmid", "mid")
+    devices = materialize(traffic.first_days(parsed), spark, "device-days").withColumnRenamed("_fmid", "mid")
     upserts.branch_rows(parsed, devices).write.mode("overwrite").partitionBy("branch").parquet(out)
 
 

@@ -12,25 +12,21 @@ from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import add_time_columns
 from shoplayer.operators import dims, lookups, trade, windows
+from shoplayer.session import materialize
 from shoplayer.sources import changelog
-from shoplayer.sources.changelog import AMOUNT, read_table
-from shoplayer.sources.topics import compact, read_topic, write_topic
-from shoplayer.session import new_run_dir
-
-
-def through_topic(spark: SparkSession, facts: DataFrame, label: str, key: list[str],
-                  offset: str | None = None) -> DataFrame:
-    """Write fact rows to a keyed topic (JSON key and value) and return them read back from it."""
-    path = f"{new_run_dir(spark, label)}/topic"
-    write_topic(facts, path, batch_id=0, key=key, offset=offset)
-    back = read_topic(spark, path, facts.schema)
-    return back.select(*facts.columns)
+from shoplayer.sources.changelog import AMOUNT, by_source_table, read_table
+from shoplayer.sources.topics import compact, through_serving, through_topic
 
 
 def _db(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "db_changes")
 
 
+def _tables(spark: SparkSession, base: str, *tables: str) -> DataFrame:
+    """Changes of the named tables, for jobs that join several of them: one scan of the log feeds all."""
+    return by_source_table(_db(spark, base), tables)
+
+
 def _dim(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "dim_changes")
 
@@ -54,17 +50,18 @@ def payment_status_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def order_detail_facts(spark: SparkSession, base: str) -> DataFrame:
     """Order lines with their order's user and province and their activity and coupon, via the upsert topic."""
-    return through_topic(spark, trade.order_detail(_db(spark, base)), "order-lines", ["id"], "seq")
+    return through_topic(spark, trade.order_detail(_tables(spark, base, *trade.LINE_TABLES)), "order-lines", ["id"], "seq")
 
 
 def order_cancel_facts(spark: SparkSession, base: str) -> DataFrame:
     """Latest order lines of orders cancelled while unpaid, with the cancel time."""
-    return through_topic(spark, trade.cancelled_lines(_db(spark, base)), "order-cancels", ["id"])
+    return through_topic(spark, trade.cancelled_lines(_tables(spark, base, *trade.LINE_TABLES)), "order-cancels", ["id"])
 
 
 def payment_success_facts(spark: SparkSession, base: str) -> DataFrame:
     """Order lines paid successfully, with the payment type name."""
-    facts = trade.paid_lines(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.paid_lines(_tables(spark, base, *trade.LINE_TABLES, "payment_info"),
+                             dims.dictionary(_dim(spark, base)))
     return through_topic(spark, facts, "paid-lines", ["order_detail_id"])
 
 
@@ -76,7 +73,8 @@ def order_refund_facts(spark: SparkSession, base: str) -> DataFrame:
 
 def refund_payment_facts(spark: SparkSession, base: str) -> DataFrame:
     """Successful refund payments with the refund, the order's province and the payment type."""
-    facts = trade.refund_payment(_db(spark, base), dims.dictionary(_dim(spark, base)))
+    facts = trade.refund_payment(_tables(spark, base, "refund_payment", "order_refund_info", "order_info"),
+                                 dims.dictionary(_dim(spark, base)))
     return through_topic(spark, facts, "refund-payments", ["id"])
 
 
@@ -121,13 +119,15 @@ def province_signed_rows(db: DataFrame) -> DataFrame:
 def province_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Order amount and distinct orders per province per 10-second window, with names."""
     signed = province_signed_rows(_db(spark, base))
-    return windows.province_order_window(signed, dims.provinces(_dim(spark, base)))
+    totals = windows.province_order_window(signed, dims.provinces(_dim(spark, base)))
+    return through_serving(spark, totals, "province-totals")
 
 
 def sku_order_totals(spark: SparkSession, base: str) -> DataFrame:
     """Order amounts per SKU per 1-second window with the product hierarchy."""
     signed = province_signed_rows(_db(spark, base))
-    return windows.sku_order_window(signed, lookups.sku_hierarchy(_dim(spark, base)))
+    hierarchy = materialize(lookups.sku_hierarchy(_dim(spark, base)), spark, "sku-hierarchy")
+    return through_serving(spark, windows.sku_order_window(signed, hierarchy), "sku-totals")
 
 
 def change_time_columns(spark: SparkSession, base: str) -> DataFrame:

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from shoplayer.functions.timefmt import local_date
 from shoplayer.operators import traffic, windows
 from shoplayer.operators.trade import cart_add
-from shoplayer.session import materialize
+from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import read_table
+from shoplayer.sources.topics import through_serving
 
 
 def _parsed(spark: SparkSession, base: str) -> DataFrame:
@@ -27,8 +28,11 @@ def _parsed_once(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Every non-null line with its dirty flag, device and ts."""
-    return applog.parse_with_quarantine(read_table(spark, base, "app_log"))
+    """Land the log, dirty lines verbatim in a quarantine folder of their own, and read both folders."""
+    rows = applog.parse_with_quarantine(read_table(spark, base, "app_log"))
+    path = f"{new_run_dir(spark, 'landed-log')}/lines"
+    rows.write.partitionBy("is_dirty").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def log_event_times(spark: SparkSession, base: str) -> DataFrame:
@@ -79,7 +83,7 @@ def keyword_tokens(spark: SparkSession, base: str, dictionary: tuple[str, ...] =
 def keyword_counts(spark: SparkSession, base: str) -> DataFrame:
     """Keyword token counts per 2-second window."""
     rows = traffic.explode_keywords(traffic.searches(_parsed(spark, base), need_mid=True), "rec.page.item")
-    return windows.keyword_window(rows)
+    return through_serving(spark, windows.keyword_window(rows), "keyword-counts")
 
 
 def repaired_page_views(parsed: DataFrame) -> DataFrame:
@@ -94,31 +98,33 @@ def repaired_page_views(parsed: DataFrame) -> DataFrame:
 
 def traffic_counts(spark: SparkSession, base: str) -> DataFrame:
     """Traffic summary per 10-second window and version, channel, area and new-visitor flag."""
-    return windows.traffic_window(repaired_page_views(_parsed_once(spark, base)))
+    totals = windows.traffic_window(repaired_page_views(_parsed_once(spark, base)))
+    return through_serving(spark, totals, "traffic-counts")
 
 
 def home_detail_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Daily home and product-detail visitors per 3-second window."""
     views = applog.page_views(_parsed(spark, base)).select(
         "mid", "day", "event_ms", F.col("rec.page.page_id").alias("page_id"))
-    return windows.home_detail_uv_window(views)
+    return through_serving(spark, windows.home_detail_uv_window(views), "home-detail-visitors")
 
 
 def login_counts(spark: SparkSession, base: str) -> DataFrame:
     """Daily logins and returning users per 10-second window."""
-    return windows.login_window(traffic.login_flags(_parsed(spark, base), need_mid=True))
+    logins = traffic.login_flags(_parsed(spark, base), need_mid=True)
+    return through_serving(spark, windows.login_window(logins), "login-counts")
 
 
 def cart_add_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Users making their first cart addition of the day, per 3-second window."""
     adds = cart_add(read_table(spark, base, "db_changes"), integer_inserts_only=False)
-    return windows.cart_add_uu_window(adds.withColumn("day", local_date("ts")))
+    users = windows.cart_add_uu_window(adds.withColumn("day", local_date("ts")))
+    return through_serving(spark, users, "cart-add-visitors")
 
 
 def log_split_counts(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole log job (branch topics written to a fresh folder) and count records per branch and day."""
     from shoplayer.plans.chains import run_log_job
-    from shoplayer.session import new_run_dir
     from shoplayer.streaming.upserts import branch_counts
 
     out = f"{new_run_dir(spark, 'log-topics')}/topics"

@@ -3,7 +3,7 @@
 A line is clean only when the whole line is exactly one JSON object.  Spark's
 JSON reader stops after the first value and ignores what follows, so each
 line is parsed inside a two-element array whose second element is an
-end marker: trailing text, a second value, a byte-order mark or a non-object
+end marker with the line's hash, which no line can hold itself: trailing text, a second value, a byte-order mark or a non-object
 top level then makes the array invalid or changes its shape.  This stays one
 JVM-side parse per line.  All leaf fields are read as text, so a clean object
 is never rejected for a field's JSON type; numbers are converted afterwards.
@@ -33,7 +33,7 @@ RAW_PARTS = ["start", "err", "displays", "actions"]
 RECORD = T.StructType([
     T.StructField("common", COMMON), T.StructField("page", PAGE),
     *[T.StructField(n, _S) for n in RAW_PARTS],
-    T.StructField("ts", _S), T.StructField(END_MARK, T.IntegerType())])
+    T.StructField("ts", _S), T.StructField(END_MARK, _S)])
 
 # Strict RFC 8259 reading: no single quotes, NaN/Infinity, comments or leading zeros.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -81,11 +81,12 @@ def parse_records(app_log: DataFrame, zone: str = SHOP_ZONE, with_rid: bool = Tr
         lines = spread(lines)
     if with_rid:
         lines = lines.withColumn("rid", F.monotonically_increasing_id())
-    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":1}}]'))
+    mark = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), F.col("line"), F.lit(f',{{"{END_MARK}":"'), mark, F.lit('"}]'))
     arr = F.from_json(wrapped, T.ArrayType(RECORD), JSON_OPTIONS)
     parsed = lines.withColumn("_arr", arr)
     clean = (F.col("_arr").isNotNull() & (F.size("_arr") == 2) & F.col("_arr")[0].isNotNull()
-             & (F.col("_arr")[1][END_MARK] == 1) & F.col("_arr")[0][END_MARK].isNull())
+             & (F.col("_arr")[1][END_MARK] == mark))
     out = (parsed.withColumn("is_dirty", ~F.coalesce(clean, F.lit(False)))
            .withColumn("rec", F.when(~F.col("is_dirty"), F.col("_arr")[0]))
            .drop("_arr"))

@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplayer.session import new_run_dir
+
 AMOUNT = "decimal(16,2)"
 
 
@@ -25,6 +27,29 @@ def source_table() -> Column:
     return F.col("source")["table"]
 
 
+LAID_OUT = "source_table_name"
+
+
+def by_source_table(cdc: DataFrame, tables: Sequence[str]) -> DataFrame:
+    """Changes of ``tables``, written once with a folder for each table.
+
+    A filter on a map key can't reach the scan, so a job joining several tables
+    would read the whole log for each. Here each of its reads opens one folder.
+    Rows aren't shuffled by table, since one table may hold most of them.
+    """
+    spark = cdc.sparkSession
+    path = f"{new_run_dir(spark, 'changes-by-table')}/table"
+    kept = cdc.where(source_table().isin(list(tables))).withColumn(LAID_OUT, source_table())
+    kept.write.partitionBy(LAID_OUT).parquet(path)
+    return spark.read.schema(kept.schema).parquet(path)
+
+
+def of_tables(cdc: DataFrame, tables: Sequence[str]) -> Column:
+    """Condition keeping the changes of ``tables``, on the folder where changes are laid out by table."""
+    name = F.col(LAID_OUT) if LAID_OUT in cdc.columns else source_table()
+    return name.isin(list(tables)) if len(tables) > 1 else name == tables[0]
+
+
 def distinct_changes(cdc: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
     """Drop replayed copies: rows equal in ``keys`` are the same change."""
     return cdc.dropDuplicates(list(keys))
@@ -34,7 +59,7 @@ def changes_of(cdc: DataFrame, table: str | Iterable[str], ops: Iterable[str] |
                with_after: bool = False) -> DataFrame:
     """Changes of one table (or several), optionally only some operations, replays once."""
     tables = [table] if isinstance(table, str) else list(table)
-    cond = source_table().isin(tables) if len(tables) > 1 else source_table() == tables[0]
+    cond = of_tables(cdc, tables)
     if ops is not None:
         cond = cond & F.col("op").isin(list(ops))
     if with_after:
@@ -45,13 +70,14 @@ def changes_of(cdc: DataFrame, table: str | Iterable[str], ops: Iterable[str] |
 def keyed_distinct(rows: DataFrame, key: str) -> DataFrame:
     """Drop replayed copies within a hash partitioning on ``key``.
 
-    Copies of a change share every value, so removing them on
-    ``(key, seq)`` equals removing them on ``seq``; partitioning by ``key``
-    first lets a following join or window on ``key`` reuse the shuffle.  Rows
+    Copies of a change share every value, so removing equal rows (``seq`` is
+    one of their columns) equals removing them on ``seq``, and needs no sort.
+    Partitioning by ``key`` first lets a following join or window on ``key``
+    reuse the shuffle.  Rows
     with a null key are dropped (they cannot match a join), which also keeps
     them from piling into one partition.
     """
-    return rows.where(F.col(key).isNotNull()).repartition(key).dropDuplicates([key, "seq"])
+    return rows.where(F.col(key).isNotNull()).repartition(key).distinct()
 
 
 def image() -> Column:
@@ -113,11 +139,13 @@ def status_transition(cdc: DataFrame, table: str, field: str, to: str, from_: st
                        before.alias("from_value"))
 
 
-def transitions(cdc: DataFrame, table: str, field: str, to: str, from_: str | None = None) -> DataFrame:
-    """Whole changes (all columns) of ``table`` moving ``field`` to ``to``; replays once."""
+def transitions(cdc: DataFrame, table: str, field: str, to: str, *columns: Column,
+                from_: str | None = None) -> DataFrame:
+    """``columns`` of the changes of ``table`` moving ``field`` to ``to``; replays once."""
     before, after = F.col("before")[field], F.col("after")[field]
     cond = (after == F.lit(to)) & ((before == F.lit(from_)) if from_ is not None else before.isNotNull())
-    return changes_of(cdc, table, ["u"]).where(cond)
+    moved = cdc.where(of_tables(cdc, [table]) & (F.col("op") == "u") & cond)
+    return moved.select("seq", *columns).distinct().drop("seq")
 
 
 def snapshot_as_changes(table: DataFrame, table_name: str, key: str, snapshot_ms: int,

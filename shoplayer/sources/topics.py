@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoplayer.functions.timefmt import DAY_KEY, format_ms
-from shoplayer.session import SHOP_ZONE
+from shoplayer.session import new_run_dir
 
 TOPIC_SCHEMA = "key string, value string, topic string, offset bigint, batch_id bigint"
 
@@ -47,14 +46,6 @@ def write_topic(df: DataFrame, path: str, batch_id: int = 0, key: Sequence[str]
      .parquet(_batch_path(path, batch_id)))
 
 
-def write_tombstones(keys: DataFrame, path: str, batch_id: int, key: Sequence[str],
-                     offset: str = "offset", topic: str | None = None) -> None:
-    """Write null-valued records (deletes) for the given keys to an upsert topic."""
-    recs = keys.select(F.to_json(F.struct(*key)).alias("key"), F.lit(None).cast("string").alias("value"),
-                       F.lit(topic).cast("string").alias("topic"), F.col(offset).cast("bigint").alias("offset"))
-    recs.write.mode("overwrite").partitionBy("topic").parquet(_batch_path(path, batch_id))
-
-
 def read_topic(spark: SparkSession, path: str, schema: StructType | str | None = None,
                topic: str | None = None) -> DataFrame:
     """Read a topic back; with a schema, the JSON values are parsed into columns."""
@@ -92,6 +83,21 @@ def read_serving(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).json(path).drop("batch_id")
 
 
+def through_topic(spark: SparkSession, facts: DataFrame, label: str, key: Sequence[str],
+                  offset: str | None = None) -> DataFrame:
+    """Write fact rows to a keyed topic (JSON key and value) and return them read back from it."""
+    path = f"{new_run_dir(spark, label)}/topic"
+    write_topic(facts, path, batch_id=0, key=key, offset=offset)
+    return read_topic(spark, path, facts.schema).select(*facts.columns)
+
+
+def through_serving(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
+    """Load rows into a serving table and return them read back from it."""
+    path = f"{new_run_dir(spark, label)}/serving"
+    write_serving(rows, path)
+    return read_serving(spark, path, rows.schema).select(*rows.columns)
+
+
 def write_day_partitioned(df: DataFrame, path: str, bucket: str = "bucket", text: str = "line",
                           source: str | None = None, max_records_per_file: int = 1_000_000) -> None:
     """Archive text lines under one folder per bucket (``day=yyyyMMdd`` or ``error_bucket``).
@@ -123,6 +129,3 @@ def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("bucket").cast("string").alias("bucket"), "line",
                         F.col("source_file").cast("string").alias("file_name"))
 
-
-def day_key(ms: Column, zone: str = SHOP_ZONE) -> Column:
-    return format_ms(ms, DAY_KEY, zone)

@@ -34,6 +34,15 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting: str =
     return raw.where(F.col("value").isNotNull()).select(F.col("value").cast("string").alias("value"), "topic")
 
 
+def first_arrivals(changes: DataFrame) -> DataFrame:
+    """Each change when it first arrives; copies in the same or any later micro-batch are dropped.
+
+    The state holds a change's log and position, not its row, and is kept for good.
+    """
+    log = {"_server": F.col("source")["server_id"], "_db": F.col("source")["db"]}
+    return changes.withColumns(log).dropDuplicates([*log, "seq"]).drop(*log)
+
+
 def timed_changes(changes: DataFrame, delay: str = "0 seconds") -> DataFrame:
     """Changes with event time from ``ts_ms`` and a watermark, replayed copies removed.
 

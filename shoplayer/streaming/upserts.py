@@ -18,7 +18,7 @@ from shoplayer.operators import audit, cart, dims, trade
 from shoplayer.session import small_side
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import source_table
-from shoplayer.sources.topics import read_day_partitioned, write_serving, write_topic
+from shoplayer.sources.topics import read_day_partitioned, write_topic
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -63,20 +63,10 @@ def read_cart_lake(spark: SparkSession, path: str, ds: str | None = None) -> Dat
 
 # Change audit --------------------------------------------------------------
 
-AUDIT_STATE = ("id string, seq bigint, op string, db_name string, t_name string, ts bigint, "
-               "log_before string, log_after string")
-
-
 def audit_writer(path: str):
     """Upsert each batch's audit rows on ``id``: the highest ``seq`` wins, however often a batch repeats."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        pk = F.coalesce(F.col("after")["id"], F.col("before")["id"])
-        rows = audit.change_audit(batch).join(
-            batch.where(pk.isNotNull()).select(
-                F.concat(pk, F.lit("_"), F.col("ts_ms").cast("string")).alias("id"), "seq")
-            .groupBy("id").agg(F.max("seq").alias("seq")), "id")
-        rows.select(*[c.split()[0] for c in AUDIT_STATE.split(", ")]).write.mode("overwrite").parquet(
-            _delta(path, batch_id))
+        audit.change_audit(batch).write.mode("overwrite").parquet(_delta(path, batch_id))
     return write
 
 
@@ -109,7 +99,7 @@ def log_split_writer(out: str, devices: str, zone: str = "+08:00"):
         known = _earlier(spark, devices, batch_id, DEVICE_STATE + ", batch_id bigint")
         fresh = firsts if known is None else firsts.join(known, "mid", "left_anti")
         fresh.write.mode("overwrite").parquet(_delta(devices, batch_id))
-        every = fresh if known is None else known.unionByName(fresh)
+        every = _earlier(spark, devices, batch_id + 1, DEVICE_STATE + ", batch_id bigint")
         branch_rows(parsed, every).write.mode("overwrite").partitionBy("branch").parquet(_delta(out, batch_id))
     return write
 
@@ -123,8 +113,10 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     """Output rows of the log job: ``branch, dt, value`` (the record as JSON, or the dirty line).
 
     One pass: each clean record is exploded into its branch rows ('error' with
-    the record as it came, unknown fields included, but for a repaired flag; 'start' without err; 'page' without err and arrays; one
-    'display' and one 'action' row per element of non-start records).  Only
+    the record as it came, but for a repaired flag; 'start' without err; 'page'
+    without err and arrays; one 'display' and one 'action' row per element of
+    non-start records).  Fields that the log's schema doesn't name are kept; only
+    of a record that repeats a field name, the named fields alone are.  Only
     records saying ``is_new = '1'`` are joined to the device first days.
     """
     recs = applog.clean_records(parsed)
@@ -140,19 +132,25 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
         .otherwise(F.regexp_replace("line", NEW_FLAG, '$1"0"'))
     base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"), whole.alias("whole"),
                          F.col("rec.err").isNotNull().alias("has_err"), F.col("rec.start").isNotNull().alias("has_start"))
-    r, has_start = F.col("r"), F.col("has_start")
+    base = base.withColumn("fields", F.from_json("whole", "map<string,variant>"))
+    r, has_start, fields = F.col("r"), F.col("has_start"), F.col("fields")
+
+    def row(branch: str, value, named) -> F.Column:
+        return F.struct(F.lit(branch).alias("branch"), F.coalesce(F.to_json(value), F.to_json(named)).alias("value"))
 
-    def row(branch: str, value) -> F.Column:
-        return F.struct(F.lit(branch).alias("branch"), F.to_json(value).alias("value"))
+    def without(*names: str) -> F.Column:
+        return F.map_filter(fields, lambda name, _: ~name.isin(*names))
+
+    def element(branch: str, e, *names: str) -> F.Column:
+        return row(branch, F.when(fields.isNotNull(), F.struct(*[fields[n].alias(n) for n in names], e.alias(branch))),
+                   F.struct(*[r[n].alias(n) for n in names], e.alias(branch)))
     main = F.filter(F.array(
         F.when(F.col("has_err"), F.struct(F.lit("error").alias("branch"), F.col("whole").alias("value"))),
-        F.when(has_start, row("start", r.dropFields("err")))
-         .otherwise(row("page", r.dropFields("err", "displays", "actions")))), lambda x: x.isNotNull())
-    displays = F.transform(F.coalesce(r["displays"], F.array()), lambda e: row(
-        "display", F.struct(r["common"].alias("common"), r["page"].alias("page"), r["ts"].alias("ts"),
-                            e.alias("display"))))
-    actions = F.transform(F.coalesce(r["actions"], F.array()), lambda e: row(
-        "action", F.struct(r["common"].alias("common"), r["page"].alias("page"), e.alias("action"))))
+        F.when(has_start, row("start", without("err"), r.dropFields("err")))
+         .otherwise(row("page", without("err", "displays", "actions"), r.dropFields("err", "displays", "actions")))),
+        lambda x: x.isNotNull())
+    displays = F.transform(F.coalesce(r["displays"], F.array()), lambda e: element("display", e, "common", "page", "ts"))
+    actions = F.transform(F.coalesce(r["actions"], F.array()), lambda e: element("action", e, "common", "page"))
     elements = F.when(has_start, F.array().cast("array<struct<branch:string,value:string>>")).otherwise(
         F.concat(displays, actions))
     out = base.select("dt", F.explode(F.concat(main, elements)).alias("b")).select("b.branch", "dt", "b.value")
@@ -167,21 +165,18 @@ def branch_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # Order cancels against the stored line table --------------------------------------
 
-LINE_TABLES = ["order_detail", "order_info", "order_detail_activity", "order_detail_coupon"]
-
-
 def order_cancel_writer(store: str, topic: str):
     """Store each batch's line-related changes, then join its cancels to the lines stored so far.
 
-    Only lines of the batch's cancelled orders are rebuilt, so a batch reads
-    the stored changes of those orders alone.
+    Only lines of the batch's cancelled orders are rebuilt. Feed it
+    ``first_arrivals``, so that a cancel replayed later gives no second row.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        related = batch.where(source_table().isin(LINE_TABLES))
+        related = batch.where(source_table().isin(trade.LINE_TABLES))
         related.write.mode("overwrite").parquet(_delta(store, batch_id))
-        cancels = trade.transitions(batch, "order_info", "order_status", trade.ORDER_CANCELLED, trade.ORDER_UNPAID)
-        ids = cancels.select(F.col("after")["id"].alias("_oid")).distinct()
+        ids = trade.transitions(batch, "order_info", "order_status", trade.ORDER_CANCELLED,
+                                F.col("after")["id"].alias("_oid"), from_=trade.ORDER_UNPAID).distinct()
         stored = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
         order_key = F.when(source_table() == "order_info", F.col("after")["id"]).otherwise(F.col("after")["order_id"])
         line_ids = stored.where(source_table() == "order_detail").join(
@@ -197,7 +192,7 @@ def order_cancel_writer(store: str, topic: str):
 # Review facts with the dictionary re-read each batch ---------------------------
 
 def comment_info_writer(dictionary_path: str, topic: str):
-    """Join each batch's reviews to the dictionary as stored when the batch runs."""
+    """Join each batch's reviews (``first_arrivals``) to the dictionary as stored when the batch runs."""
     def write(batch: DataFrame, batch_id: int) -> None:
         dic = batch.sparkSession.read.parquet(dictionary_path)
         write_topic(trade.comment_info(batch, dic), topic, batch_id, key=["id"])
@@ -312,6 +307,7 @@ def fact_routing_writer(topic: str, rules_path: str):
     """Route each batch's changes by the rules live at their time and write them to the rules' topics.
 
     The batch's own rule changes are stored first, so its data sees them.
+    Feed it ``first_arrivals``, so that a replayed change is routed once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -326,12 +322,6 @@ def fact_routing_writer(topic: str, rules_path: str):
     return write
 
 
-def serving_batches(path: str, transform=None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_serving(transform(batch) if transform else batch, path, batch_id)
-    return write
-
-
 # Raw layer ---------------------------------------------------------------------
 
 def start_log_ingest(lines: DataFrame, topic: str, checkpoint: str, trigger: dict | None = None):

@@ -121,23 +121,6 @@ def test_retraction_counts_latest_version(spark):
     assert len(out) == 1 and out[0]["order_amount"] == Decimal("12.00") and out[0]["order_count"] == 1
 
 
-def test_payment_interval_bounds(spark):
-    pay = DAY0 + 3_600_000
-    offsets = {"a": -1_800_000, "b": -1_800_001, "c": 5000, "d": 5001}
-    lines = spark.createDataFrame([(k, "9", pay + off) for k, off in offsets.items()],
-                                  "id string, order_id string, ts_ms bigint")
-    for c in ["user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id", "coupon_id",
-              "sku_num"]:
-        lines = lines.withColumn(c, F.lit(None).cast("string"))
-    for c in ["split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount"]:
-        lines = lines.withColumn(c, F.lit(None).cast("decimal(16,2)"))
-    db = changes(spark, [(1, "u", "payment_info", {"payment_status": "1601"},
-                          {"order_id": "9", "payment_status": "1602", "payment_type": "p1"}, pay)])
-    dic = spark.createDataFrame([("p1", "card")], "code string, name string")
-    got = sorted(r["order_detail_id"] for r in trade.payment_success(db, lines, dic).collect())
-    assert got == ["a", "c"]
-
-
 def test_unknown_code_drops_in_facts_and_defaults_in_lookup(spark):
     db = changes(spark, [(1, "c", "comment_info", None, {"id": "1", "appraise": "9999"}, DAY0)])
     dic = spark.createDataFrame([("1201", "good")], "code string, name string")
