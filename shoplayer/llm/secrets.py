@@ -4,7 +4,8 @@ Long encoded strings are tested against the way people write: the chi-squared
 statistic of their symbols says how far they are from a written string's
 uneven use of letters, and runs and serial correlation must not show an order.
 The false-discovery rate is controlled apart for each class of lengths, since
-short strings give weak evidence.
+short strings give weak evidence, and apart for strings without digits, most of
+which are long words and paths.
 """
 
 from __future__ import annotations
@@ -20,18 +21,22 @@ FORMS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-#: A whole run of 20 or more encoded characters with a digit among them.
-ENCODED = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+"
+#: A whole run of 20 or more encoded characters.
+ENCODED = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 
-#: Encodings from the narrowest: pattern, alphabet in order, and how much more often than by
-#: chance two symbols of a written string in that alphabet are the same.
+#: Encodings from the narrowest: pattern, alphabet in order, kinds of symbols, and how much more often than
+#: by chance two symbols of a written string are the same.  Letters alone are held against the alphabet
+#: with digits that they may come from, but their order is that of the letters.
 ENCODINGS = (
-    (r"^[0-9]+$", "0123456789", 0.5),
-    (r"^[0-9a-f]+$", "0123456789abcdef", 1.0),
-    (r"^[0-9A-F]+$", "0123456789ABCDEF", 1.0),
-    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1),
-    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 1.4),
-    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 3.2),
+    (r"^[0-9]+$", "0123456789", 10, 0.5),
+    (r"^[0-9a-f]+$", "0123456789abcdef", 16, 1.0),
+    (r"^[0-9A-F]+$", "0123456789ABCDEF", 16, 1.0),
+    (r"^[a-z]+$", "abcdefghijklmnopqrstuvwxyz", 64, 3.2),
+    (r"^[A-Z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", 32, 1.1),
+    (r"^[A-Za-z]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 64, 3.2),
+    (r"^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 32, 1.1),
+    (r"^[0-9A-Z]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 36, 1.4),
+    (r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_", 64, 3.2),
 )
 
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
@@ -68,15 +73,15 @@ def randomness(token: Column) -> Column:
     """
     def by_encoding(value):
         column = None
-        for pattern, alphabet, excess in reversed(ENCODINGS):
-            here = F.lit(value(alphabet, excess))
+        for pattern, alphabet, kinds, excess in reversed(ENCODINGS):
+            here = F.lit(value(alphabet, kinds, excess))
             column = here if column is None else F.when(token.rlike(pattern), here).otherwise(column)
         return column
 
     n = F.char_length(token)
-    letters = by_encoding(lambda a, _: a)
-    kinds = by_encoding(lambda a, _: float(min(64, len(a))))
-    excess = by_encoding(lambda _, e: e)
+    letters = by_encoding(lambda a, k, e: a)
+    kinds = by_encoding(lambda a, k, e: float(k))
+    excess = by_encoding(lambda a, k, e: e)
     symbols = F.split(token, "")
     # Occurrences of a symbol: what the string loses without it.
     squares = F.aggregate(F.array_distinct(symbols), F.lit(0.0), lambda s, c: s + F.pow(n - F.char_length(F.replace(token, c, F.lit(""))), F.lit(2)))
@@ -96,22 +101,24 @@ def randomness(token: Column) -> Column:
     return F.when(token.rlike("^[0-9]+$") | ordered, 1.0).otherwise(looks)
 
 
-def length_class(size: Column) -> Column:
-    return F.floor(F.log2(size)).cast("int")
+def run_class(token: Column) -> Column:
+    """Runs of about the same length share a class; those without a digit have their own, below zero."""
+    size = F.floor(F.log2(F.char_length(token))).cast("int")
+    return F.when(token.rlike("[0-9]"), size).otherwise(-size)
 
 
 def discovery_limits(tokens: DataFrame, rate: float) -> dict[int, float]:
-    """For each length class the largest p that keeps the share of false discoveries within ``rate``.
+    """For each class of runs the largest p that keeps the share of false discoveries within ``rate``.
 
-    Works on a histogram of ``tokens`` (``size_class``, ``p``), which is small however many there are.
+    Works on a histogram of ``tokens`` (``run_class``, ``p``), which is small however many there are.
     """
-    steps = tokens.where("p < 1").groupBy("size_class", F.floor(-50 * F.log10(F.greatest("p", F.lit(1e-12)))).alias("step")) \
+    steps = tokens.where("p < 1").groupBy("run_class", F.floor(-50 * F.log10(F.greatest("p", F.lit(1e-12)))).alias("step")) \
         .agg(F.count("*").alias("n"), F.max("p").alias("p"))
-    every = tokens.groupBy("size_class").agg(F.count("*").alias("tested"))
-    so_far = F.sum("n").over(Window.partitionBy("size_class").orderBy(F.col("step").desc()))
-    limits = steps.withColumn("found", so_far).join(every, "size_class").where(F.col("p") <= rate * F.col("found") / F.col("tested")) \
-        .groupBy("size_class").agg(F.max("p").alias("p"))
-    return {row.size_class: row.p for row in limits.collect()}
+    every = tokens.groupBy("run_class").agg(F.count("*").alias("tested"))
+    so_far = F.sum("n").over(Window.partitionBy("run_class").orderBy(F.col("step").desc()))
+    limits = steps.withColumn("found", so_far).join(every, "run_class").where(F.col("p") <= rate * F.col("found") / F.col("tested")) \
+        .groupBy("run_class").agg(F.max("p").alias("p"))
+    return {row.run_class: row.p for row in limits.collect()}
 
 
 def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
@@ -133,10 +140,10 @@ def find_secrets(docs: DataFrame, rate: float = 0.01) -> DataFrame:
 
     found = stored(at.select(
         ROW, "doc_id", F.concat(*[valid(k, *form) for k, form in enumerate(FORMS)]).cast(SPAN).alias("known"),
-        F.transform("random", lambda m: F.struct(m["start"], m["end"], length_class(m["end"] - m["start"]).alias("size_class"),
+        F.transform("random", lambda m: F.struct(m["start"], m["end"], run_class(m["match"]).alias("run_class"),
                                                  randomness(m["match"]).alias("p"))).alias("tested")), "secrets")
     limits = discovery_limits(found.select(F.inline("tested")), rate)
-    within = lambda t: F.coalesce(*[F.when(t["size_class"] == c, t["p"] <= p) for c, p in limits.items()], F.lit(False))
+    within = lambda t: F.coalesce(*[F.when(t["run_class"] == c, t["p"] <= p) for c, p in limits.items()], F.lit(False))
     random = F.transform(F.filter("tested", within), lambda t: F.struct(t["start"], F.lit(len(FORMS)).alias("rank"), t["end"], F.lit("random").alias("kind")))
     return found.select(ROW, "doc_id", F.array_sort(F.concat("known", random.cast(SPAN))).alias("secrets"))
 

@@ -37,7 +37,6 @@ def test_random_strings_stand_out_from_written_ones(spark):
     rng = random.Random(8)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
     keys = ["".join(rng.choice(letters) for _ in range(44)) for _ in range(200)]  # made-up keys
-    keys = [k for k in keys if any(c.isdigit() for c in k)]
     written = ["-".join(rng.choice(["annual", "report", "version", "section", "summary", "2024", "draft"]) for _ in range(7)) + "-7" for _ in range(600)]
     found = scan(spark, [f"see {x} here" for x in keys + written])
     hits = [any(s[0] == "random" for s in found[k]) for k in range(len(keys) + len(written))]
@@ -45,6 +44,18 @@ def test_random_strings_stand_out_from_written_ones(spark):
     assert sum(hits[len(keys):]) < 0.02 * len(written)
 
 
+def test_random_letters_stand_out_without_a_digit(spark):
+    rng = random.Random(9)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    # Made-up keys of letters alone.
+    keys = ["".join(rng.choice(letters) for _ in range(n)) for letters, n in ((upper + upper.lower(), 32), (upper + upper.lower(), 400), (upper.lower(), 128)) for _ in range(70)]
+    written = ["-".join(rng.choice(["annual", "report", "version", "section", "summary", "final", "draft"]) for _ in range(7)) for _ in range(600)]
+    found = scan(spark, [f"see {x} here" for x in keys + written])
+    hits = [("random", 4, 4 + len(x)) in found[k] for k, x in enumerate(keys + written)]
+    assert sum(hits[:len(keys)]) > 0.9 * len(keys)
+    assert sum(hits[len(keys):]) < 0.02 * len(written)
+
+
 def test_odd_rows(odd, none):
     found = find_secrets(odd).collect()
     assert len(found) == odd.count() and all(r.secrets == [] for r in found)
