@@ -1,32 +1,40 @@
 """Text likelihood under a hidden Markov language model.
 
-Words fall into classes by hash.  Latent states emit classes, and a class emits
-its words as often as the corpus has them.  Baum-Welch trains the states: each
-task adds up the expected counts of its texts, Spark adds up the tasks.  Scaled
-forward recursion then gives the exact likelihood of whole texts.
+Latent states emit words.  Baum-Welch trains them: each task adds up how often
+its texts are expected to emit each word from each state, Spark adds up the
+tasks by word, and the next round joins the sums to the texts again.  No task
+holds more words than a chunk of texts has.  Scaled forward recursion then gives
+the exact likelihood of whole texts.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import ROW, stored, with_row_key
+from shoplayer.llm.common import stored, whole_groups
 from shoplayer.llm.toxicity import remainder
 
-#: Word classes 0 to 254; the end of a text is a class of its own.
-END = 255
-#: Stored rows whose words are looked up together.
-BLOCK_ROWS = 4096
+#: The end of a text counts as a word; no other word has white space.
+END = b"\n"
+#: Texts whose words are looked up together have about so many tokens.
+CHUNK_TOKENS = 1 << 21
 #: Training reads texts in stretches of this many tokens.
 STRETCH = 64
+#: Expected counts and shares of states are whole numbers of such parts, so that sums don't depend on their order.
+PARTS = 10_000
+#: Each word is taken to have been seen so many times more, from any state.
+PRIOR = 0.3
+
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -36,26 +44,12 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class States:
-    """``start`` has a row for the start of a text and one for a later stretch."""
+    """``start`` has a row for the start of a text and one for a later stretch; ``emit`` has a column for each symbol."""
 
     start: np.ndarray
     step: np.ndarray
     emit: np.ndarray
 
-    @staticmethod
-    def first_guess(classes: np.ndarray, n_states: int, seed: int = 3) -> "States":
-        rng = np.random.default_rng(seed)
-        emit = (classes + 1) * rng.uniform(0.5, 1.5, (n_states, len(classes)))
-        step = np.full((n_states, n_states), 0.1 / n_states) + 0.9 * np.eye(n_states)
-        return States(np.full((2, n_states), 1 / n_states), step, emit / emit.sum(axis=1, keepdims=True))
-
-    @staticmethod
-    def from_counts(counts: np.ndarray, n_states: int) -> "States":
-        """The most likely states for expected counts, each of which is at least slightly above zero."""
-        start, step, emit = np.split(counts, [2 * n_states, (2 + n_states) * n_states])
-        even = lambda x, least: (x + least) / (x + least).sum(axis=1, keepdims=True)
-        return States(even(start.reshape(2, -1), 0.1), even(step.reshape(n_states, -1), 0.1), even(emit.reshape(n_states, -1), 0.01))
-
 
 def expected_counts(states: States, classes: np.ndarray, sizes: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Expected starts, steps and emissions over stretches (rows of ``classes``, the first ``sizes`` of each)."""
@@ -104,26 +98,144 @@ def log_likelihoods(states: States, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def train_states(sequences: DataFrame, classes: np.ndarray, n_states: int, rounds: int) -> States:
-    """Baum-Welch over every row of ``sequences`` (``classes`` as bytes, one a token)."""
-    states = States.first_guess(classes, n_states)
+def packed(places: list[int]) -> bytes:
+    """Four bytes a number, all lowest bytes first, which compresses well."""
+    return np.array(places, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def coded(docs: DataFrame, learn: Column) -> DataFrame:
+    """Texts in chunks: a row for each word of a chunk, and one for each text with the places of its words.
+
+    ``place`` is -1 for texts.  ``n`` counts a word in the texts to learn from.
+    """
+    def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first, chunk = TaskContext.get().partitionId() << 32, 0
+        places, counts, texts, size = {END: 0}, Counter(), [], 0
+
+        def rows() -> Iterator[pd.DataFrame]:
+            yield pd.DataFrame({"chunk": first + chunk, "place": range(len(places)), "data": list(places), "n": [counts[k] for k in range(len(places))],
+                                "learn": False, "doc_id": 0})
+            yield pd.DataFrame({"chunk": first + chunk, "place": -1, "data": [x[0] for x in texts], "n": 0,
+                                "learn": [x[1] for x in texts], "doc_id": pd.array([x[2] for x in texts], dtype="Int64")})
+
+        for frame in frames:
+            for doc_id, own, text in zip(frame["doc_id"].astype("Int64"), frame["learn"], frame["text"]):
+                at = [places.setdefault(w, len(places)) for w in tokens(text)] + [0]
+                if own:
+                    counts.update(at)
+                texts.append((packed(at), bool(own), doc_id))
+                size += len(at)
+                if size >= CHUNK_TOKENS:
+                    yield from rows()
+                    chunk += 1
+                    places, counts, texts, size = {END: 0}, Counter(), [], 0
+        if texts:
+            yield from rows()
+
+    rows = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
+    return rows.mapInPandas(chunks, "chunk long, place int, data binary, n long, learn boolean, doc_id long")
+
+
+@contextmanager
+def one_time_shuffles(spark: SparkSession):
+    """Within it, shuffle files go once a table is written, so that rounds don't pile them up."""
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP, before)
+
+
+@dataclass
+class Words:
+    """``shares`` has for each word (``id``) the share of each state in its occurrences, in ``PARTS``.
+
+    ``weight`` turns a share into how much likelier the state emits the word than word counts alone do.
+    """
+
+    shares: DataFrame
+    weight: np.ndarray
+    unseen: np.ndarray
+
+    @staticmethod
+    def of(shares: DataFrame, names: list[str], total: int) -> "Words":
+        """``shares`` has ``n``, the word's occurrences, too; ``total`` is the sum of all words' counts with one added to each, and one."""
+        sums = shares.agg(F.count("*").alias("words"), *[F.sum(c).alias(c) for c in names], *[F.sum(F.col(c) * (F.col("n") + 1)).alias(f"n_{c}") for c in names]).first()
+        # A new word comes from a state as often as the distinct words do.
+        unseen = np.array([sums[c] / sums["words"] if sums["words"] else PARTS / len(names) for c in names], dtype=float)
+        weight = total / (np.array([sums[f"n_{c}"] or 0 for c in names], dtype=float) + unseen)
+        return Words(shares.select("id", *names), weight, unseen * weight)
+
+    def emissions(self, part: pd.DataFrame, names: list[str], size: int) -> np.ndarray:
+        """States x places of a chunk whose word rows are ``part``."""
+        table = np.repeat(self.unseen[None], size, axis=0)
+        table[part["place"].to_numpy()] = part[names].to_numpy(dtype=float) * self.weight
+        return table.T
+
+
+def with_texts(known: DataFrame, shares: DataFrame, texts: DataFrame, names: list[str]) -> DataFrame:
+    """The words of each chunk with their shares, and its texts, in one partition."""
+    words = known.join(shares, "id").select("chunk", "place", "id", "n", *names, F.lit(None).cast("binary").alias("data"), F.lit(0).cast("long").alias("doc_id"))
+    none = [F.lit(0).cast("long").alias(c) for c in ("id", "n")] + [F.lit(0).cast("short").alias(c) for c in names]
+    return words.unionByName(texts.select("chunk", "place", *none, "data", "doc_id")).repartition("chunk").sortWithinPartitions("chunk")
+
+
+def chunks_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame, list[np.ndarray], int]]:
+    """For each chunk its known words, its texts, their places, and how many places there are."""
+    for frame in whole_groups(frames, "chunk"):
+        for _, part in frame.groupby("chunk", sort=False):
+            is_text = part["place"] < 0
+            texts = part[is_text]
+            if len(texts):
+                places = [unpacked(x) for x in texts["data"]]
+                words = part[~is_text]
+                yield words, texts, places, 1 + max(int(words["place"].max()) if len(words) else 0, *(int(x.max()) for x in places))
+
+
+def train_states(known: DataFrame, texts: DataFrame, counts: DataFrame, total: int, n_states: int, rounds: int) -> tuple[States, Words]:
+    """Baum-Welch over all ``texts``; the states' emissions are in the second result."""
+    names = [f"s{k}" for k in range(n_states)]
+    part = lambda share: F.round(share * PARTS).cast("short")
+    chance = [0.5 + F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000 for k in range(n_states)]
+    words = Words.of(counts.select("id", "n", *[part(c / sum(chance)).alias(s) for c, s in zip(chance, names)]), names, total)
+    start, step = np.full((2, n_states), 1 / n_states), np.full((n_states, n_states), 0.1 / n_states) + 0.9 * np.eye(n_states)
+    even = lambda x: (x + 0.1) / (x + 0.1).sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        def gathered(frames: Iterator[pd.DataFrame], states: States = states) -> Iterator[pd.DataFrame]:
-            total = 0
-            for frame in frames:
-                parts = [(x[k:k + STRETCH], k > 0) for x in frame["classes"] for k in range(0, len(x), STRETCH)]
-                for k in range(0, len(parts), 2048):
-                    some = parts[k:k + 2048]
-                    rows = np.frombuffer(b"".join(x.ljust(STRETCH, b"\0") for x, _ in some), dtype=np.uint8).reshape(-1, STRETCH)
-                    total = total + expected_counts(states, rows, np.array([len(x) for x, _ in some]), np.array([int(late) for _, late in some]))
-            if not np.isscalar(total):
-                yield pd.DataFrame({"place": np.arange(len(total)), "n": total})
-
-        counts = np.zeros((2 + n_states + len(classes)) * n_states)
-        for row in sequences.mapInPandas(gathered, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).collect():
-            counts[row.place] = row.n
-        states = States.from_counts(counts, n_states)
-    return states
+        def gathered(frames: Iterator[pd.DataFrame], start=start, step=step, weight=words.weight, unseen=words.unseen) -> Iterator[pd.DataFrame]:
+            own = Words(None, weight, unseen)
+            for found, _, places, size in chunks_of(frames):
+                states, sums = States(start, step, own.emissions(found, names, size)), 0
+                parts = [(x[k:k + STRETCH], k > 0) for x in places for k in range(0, len(x), STRETCH)]
+                for k in range(0, len(parts), 4096):
+                    some = parts[k:k + 4096]
+                    sizes = np.array([len(x) for x, _ in some])
+                    rows = np.zeros((len(some), STRETCH), dtype=np.int64)
+                    rows[np.arange(STRETCH) < sizes[:, None]] = np.concatenate([x for x, _ in some])
+                    sums = sums + expected_counts(states, rows, sizes, np.array([int(late) for _, late in some]))
+                moves, emits = np.split(sums, [(2 + n_states) * n_states])
+                emits = emits.reshape(n_states, -1).T[found["place"].to_numpy()]
+                # Starts and steps go under identifiers below zero.
+                ids = np.r_[-1 - np.arange(2 + n_states), found["id"].to_numpy(dtype=np.int64)]
+                yield pd.DataFrame(np.rint(np.vstack([moves.reshape(-1, n_states), emits]) * PARTS).astype(np.int64), columns=names).assign(id=ids)
+
+        expected = with_texts(known, words.shares, texts, names).mapInPandas(gathered, ", ".join(f"{s} long" for s in names) + ", id long")
+        sums = stored(expected.groupBy("id").agg(*[F.sum(s).alias(s) for s in names]), "expected-counts")
+        moves = np.zeros((2 + n_states, n_states))
+        for row in sums.where("id < 0").collect():
+            moves[-1 - row.id] = [row[s] / PARTS for s in names]
+        start, step = even(moves[:2]), even(moves[2:])
+        emitted = sums.where("id >= 0")
+        used = emitted.agg(*[F.sum(s).alias(s) for s in names]).first()
+        all_used = sum(used[s] or 0 for s in names) or 1
+        n = sum(F.col(s) for s in names) / PARTS
+        shares = [part((F.col(s) / PARTS + PRIOR * (used[s] or 0) / all_used) / (n + PRIOR)).alias(s) for s in names]
+        words = Words.of(emitted.select("id", n.alias("n"), *shares), names, total)
+    return States(start, step, np.zeros((n_states, 0))), words
 
 
 def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int = 4) -> DataFrame:
@@ -134,64 +246,30 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
     alone with one added to each.  Null and empty texts consist of their end
     only; repeated rows are learnt and scored each.
     """
-    rows = with_row_key(docs).select(F.xxhash64(f"{ROW}.file", F.floor(F.col(f"{ROW}.row") / BLOCK_ROWS)).alias("block"), "doc_id", learn.alias("learn"), "text")
-
-    def words_of_blocks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for block, part in frame.groupby("block", sort=False):
-                counts: Counter[bytes] = Counter()
-                for text in part["text"][part["learn"]]:
-                    counts.update(tokens(text))
-                for text in part["text"][~part["learn"]]:
-                    for word in set(tokens(text)):
-                        counts[word] += 0
-                yield pd.DataFrame({"block": block, "word": list(counts), "n": list(counts.values())})
-
-    @F.pandas_udf("binary")
-    def classes_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([bytes([crc32(w) % END for w in tokens(x)]) + bytes([END]) for x in texts])
-
-    words = stored(rows.select("block", "learn", "text").mapInPandas(words_of_blocks, "block long, word binary, n long"), "block-words")
-    counts = stored(words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
-    sequences = stored(rows.where("learn").select(classes_of("text").alias("classes")), "class-sequences")
-    ends = sequences.count()
-    used, distinct = np.zeros(END + 1), np.zeros(END + 1)
-    for row in counts.groupBy((F.crc32("word") % END).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
-        used[row["class"]], distinct[row["class"]] = row.n, row.words
-    used[END], distinct[END] = ends, min(ends, 1)
-    states = train_states(sequences, used, n_states, rounds)
-    train_tokens, vocabulary = int(used.sum()), int(distinct.sum())
-    in_class = np.log10(used + distinct + 1)
-
-    known = words.select("block", "word").join(counts, "word").select("block", F.lit(0).alias("kind"), "word", "n", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
-    texts = rows.select("block", F.lit(1).alias("kind"), F.lit(None).cast("binary").alias("word"), F.lit(None).cast("long").alias("n"), "doc_id", "text")
+    names = [f"s{k}" for k in range(n_states)]
+    with one_time_shuffles(docs.sparkSession):
+        rows = stored(coded(docs, learn), "coded-texts")
+        words, texts = rows.where("place >= 0"), rows.where("place < 0")
+        counts = stored(words.groupBy(F.col("data").alias("word")).agg(F.sum("n").alias("n")).where("n > 0")
+                        .withColumn("id", F.monotonically_increasing_id()), "word-counts")
+        known = stored(words.select("chunk", "place", F.col("data").alias("word")).join(counts, "word").select("chunk", "place", "id", "n"), "known-words")
+        sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
+        train_tokens, total = sizes["tokens"], sizes["tokens"] + sizes["words"] + 1
+        states, model = train_states(known, texts.where("learn"), counts, total, n_states, rounds)
+    start, step, own = states.start, states.step, Words(None, model.weight, model.unseen)
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        block, seen = None, {}
-        for frame in frames:
-            for own, part in frame.groupby("block", sort=False):
-                if own != block:
-                    block, seen = own, {}
-                is_word = part["kind"] == 0
-                seen.update((w, n << 8 | crc32(w) % END) for w, n in zip(part["word"][is_word], part["n"][is_word].astype("int64").tolist()))
-                part = part[~is_word]
-                if part.empty:
-                    continue
-                coded, base, within, n_known = [], [], [], []
-                for text in part["text"]:
-                    codes = [seen[w] if w in seen else crc32(w) % END for w in tokens(text)]
-                    codes = np.array([*codes, ends << 8 | END], dtype=np.int64)
-                    n, kind = codes >> 8, codes & 255
-                    logs = np.log10(n + 1)
-                    coded.append(kind.astype(np.uint8))
-                    base.append(logs.sum() - len(codes) * np.log10(train_tokens + vocabulary + 1))
-                    within.append((logs - in_class[kind]).sum())
-                    n_known.append(int((n > 0).sum()))
-                yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(c) for c in coded], "n_known": n_known,
-                                    "train_tokens": train_tokens, "base_score": base, "score": log_likelihoods(states, coded) + within})
-
-    together = known.unionByName(texts).repartition("block").sortWithinPartitions("block", "kind")
-    return together.mapInPandas(scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        for found, part, places, size in chunks_of(frames):
+            n = np.zeros(size, dtype=np.int64)
+            n[found["place"].to_numpy()] = found["n"].to_numpy()
+            alone = np.log10(n + 1) - np.log10(total)
+            base = np.array([alone[x].sum() for x in places])
+            lifted = log_likelihoods(States(start, step, own.emissions(found, names, size)), places)
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) for x in places], "n_known": [int((n[x] > 0).sum()) for x in places],
+                                "train_tokens": train_tokens, "base_score": base, "score": base + lifted})
+
+    return with_texts(known, model.shares, texts, names).mapInPandas(
+        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

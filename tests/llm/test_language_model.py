@@ -74,3 +74,12 @@ def test_held_out_texts_are_likelier_than_under_word_counts(spark):
     rows = [(k, " ".join(rng.choice(tongues[k % 3]) for _ in range(120)), "", "", 0, "", 0, "") for k in range(600)]
     found = score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 5 != 0, rounds=12).where("doc_id % 5 = 0").collect()
     assert sum(r.score for r in found) > sum(r.base_score for r in found) + 0.1 * sum(r.n_tokens for r in found)
+
+
+def test_states_tell_words_apart_in_a_large_vocabulary(spark):
+    """The gain doesn't shrink when each language has thousands of words."""
+    rng = random.Random(4)
+    tongues = [[f"{a}{k}" for k in range(4000)] for a in "xyz"]
+    rows = [(k, " ".join(rng.choice(tongues[k % 3]) for _ in range(200)), "", "", 0, "", 0, "") for k in range(900)]
+    found = score_texts(spark.createDataFrame(rows, SCHEMA), F.col("doc_id") % 5 != 0, rounds=8).where("doc_id % 5 = 0").collect()
+    assert sum(r.score for r in found) > sum(r.base_score for r in found) + 0.2 * sum(r.n_tokens for r in found)
