@@ -234,16 +234,12 @@ def comment_info(cdc: DataFrame, dic: DataFrame) -> DataFrame:
                          "comment_txt", "ts_ms")
 
 
-def cart_add(cdc: DataFrame, integer_inserts_only: bool = True) -> DataFrame:
-    """Cart additions: inserts give their quantity, updates that raise it give the increase.
-
-    With ``integer_inserts_only`` an insert whose quantity is not an integer
-    is dropped, as the keyed fact topic requires; counting users ignores it.
-    """
+def cart_add(cdc: DataFrame) -> DataFrame:
+    """Cart additions: inserts give their quantity as it stands, updates that raise it give the increase."""
     before_n = F.col("before")["sku_num"].try_cast("bigint")
     after_n = F.col("after")["sku_num"].try_cast("bigint")
     carts = changes_of(cdc, "cart_info", ["c", "u"], with_after=True)
-    is_insert = (F.col("op") == "c") & (after_n.isNotNull() if integer_inserts_only else F.lit(True))
+    is_insert = F.col("op") == "c"
     is_raise = ((F.col("op") == "u") & F.col("before")["sku_num"].isNotNull()
                 & before_n.isNotNull() & after_n.isNotNull() & (after_n > before_n))
     kept = carts.where(is_insert | is_raise)

@@ -138,6 +138,13 @@ def cart_add_uu_window(adds: DataFrame, size_ms: int = 3_000, zone: str = SHOP_Z
     return count_window(firsts, "ts", size_ms, {"cart_add_uu_ct": F.count(F.lit(1)).cast("bigint")}, (), zone)
 
 
+def payment_user_window(payments: DataFrame, size_ms: int = 10_000, zone: str = SHOP_ZONE) -> DataFrame:
+    """Users paying for the first time that day, and for the first time ever, per window (see ``first_payments``)."""
+    return count_window(payments, "ts", size_ms, {
+        "payment_suc_unique_user_count": F.count(F.lit(1)).cast("bigint"),
+        "payment_suc_new_user_count": F.count_if("is_new").cast("bigint")}, (), zone)
+
+
 def province_daily_totals(signed: DataFrame, province_names: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """Order amount and distinct orders per province per shop calendar day, with names.
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import add_time_columns
-from shoplayer.operators import dims, lookups, trade, windows
-from shoplayer.session import materialize
+from shoplayer.operators import audience, dims, lookups, trade, windows
+from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import changelog
 from shoplayer.sources.changelog import AMOUNT, by_source_table, read_table
 from shoplayer.sources.topics import compact, through_serving, through_topic
+from shoplayer.streaming import upserts
 
 
 def _db(spark: SparkSession, base: str) -> DataFrame:
@@ -154,3 +155,21 @@ def province_daily_totals(spark: SparkSession, base: str) -> DataFrame:
     """Order amount and distinct orders per province per shop calendar day, with names."""
     signed = province_signed_rows(_db(spark, base))
     return windows.province_daily_totals(signed, dims.provinces(_dim(spark, base)))
+
+
+def paying_users(spark: SparkSession, base: str) -> DataFrame:
+    """Users paying for the first time that day, and for the first time ever, per 10-second window."""
+    return through_serving(spark, windows.payment_user_window(audience.first_payments(_db(spark, base))), "paying-users")
+
+
+def order_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """The stored table of orders, each with the time it reached every milestone."""
+    path = f"{new_run_dir(spark, 'orders')}/table"
+    upserts.lifecycle_writer(path)(_db(spark, base), 0)
+    return upserts.read_lifecycle(spark, path)
+
+
+def sku_conversion(spark: SparkSession, base: str) -> DataFrame:
+    """Daily visitors, cart users, order users and paying users of each SKU."""
+    views = audience.stored_page_views(read_table(spark, base, "page_topic"))
+    return audience.sku_conversion(views, _tables(spark, base, "cart_info", "order_info", "order_detail", "payment_info"))

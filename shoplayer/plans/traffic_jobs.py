@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import local_date
-from shoplayer.operators import traffic, windows
+from shoplayer.operators import audience, traffic, windows
 from shoplayer.operators.trade import cart_add
 from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import applog
@@ -102,6 +102,17 @@ def traffic_counts(spark: SparkSession, base: str) -> DataFrame:
     return through_serving(spark, totals, "traffic-counts")
 
 
+def stored_traffic_counts(spark: SparkSession, base: str) -> DataFrame:
+    """The traffic summary from the stored page topic, so that the raw log is parsed once only, by the log job."""
+    views = audience.stored_page_views(read_table(spark, base, "page_topic"))
+    return through_serving(spark, windows.traffic_window(views), "stored-traffic-counts")
+
+
+def retention(spark: SparkSession, base: str) -> DataFrame:
+    """Retention of new devices by first day and days since."""
+    return audience.device_retention(audience.stored_page_views(read_table(spark, base, "page_topic")))
+
+
 def home_detail_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Daily home and product-detail visitors per 3-second window."""
     views = applog.page_views(_parsed(spark, base)).select(
@@ -117,7 +128,7 @@ def login_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def cart_add_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Users making their first cart addition of the day, per 3-second window."""
-    adds = cart_add(read_table(spark, base, "db_changes"), integer_inserts_only=False)
+    adds = cart_add(read_table(spark, base, "db_changes"))
     users = windows.cart_add_uu_window(adds.withColumn("day", local_date("ts")))
     return through_serving(spark, users, "cart-add-visitors")
 

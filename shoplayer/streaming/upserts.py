@@ -1,35 +1,29 @@
 """Micro-batch jobs that merge each batch into stored tables.
 
-Stored tables are written as per-batch deltas under ``batch_id=N`` folders
-(overwritten when a batch is replayed) and merged when read.  Every merge
-here is a maximum by an ordering column, so the result does not depend on
-batch cuts, on arrival order or on a batch being applied twice.  A batch
-writes only the partitions it touches.
+Tables of one row per key are keyed stores: a batch rewrites the parts it
+touches.  Logs and topics are written as one ``batch_id=N`` folder per batch,
+overwritten when a batch is replayed.  Every merge here is a maximum or minimum by
+an ordering column, so the result does not depend on batch cuts, on arrival
+order or on a batch being applied twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructType
 
 from shoplayer.functions.timefmt import DATE
-from shoplayer.operators import audit, cart, dims, trade
-from shoplayer.session import small_side
+from shoplayer.operators import audit, cart, dims, history, lifecycle, trade
+from shoplayer.session import materialize, small_side
 from shoplayer.sources import applog
 from shoplayer.sources.changelog import source_table
+from shoplayer.sources.keyed_store import KeyedStore, key_range, path_exists
 from shoplayer.sources.topics import read_day_partitioned, write_topic
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str | None = None) -> DataFrame | None:
     """Deltas of batches before ``batch_id`` (so a replayed batch sees the same inputs)."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     reader = spark.read.schema(schema) if schema else spark.read
     df = reader.parquet(path)
@@ -40,40 +34,79 @@ def _delta(path: str, batch_id: int) -> str:
     return f"{path.rstrip('/')}/batch_id={batch_id}"
 
 
-# Cart lake -----------------------------------------------------------------
+# Tables of one row per key ---------------------------------------------------
 
 def cart_lake_writer(path: str):
-    """Merge each batch of cart changes into the day-partitioned lake (per-column order kept)."""
+    """Merge each batch of cart changes into the day-partitioned lake; only the days it touches are rewritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
         state = cart.merge_versions(cart.cart_state_rows(batch))
-        state.write.mode("overwrite").partitionBy("ds").parquet(_delta(path, batch_id))
+        KeyedStore(batch.sparkSession, path).merge(state, F.col("ds"), cart.merge_states, batch_id)
     return write
 
 
 def read_cart_lake(spark: SparkSession, path: str, ds: str | None = None) -> DataFrame:
-    """The lake table: merge of all deltas, optionally one ``ds`` partition (pruned at the scan)."""
-    schema = spark.read.parquet(path).schema
-    typed = [f if f.name not in ("ds", "batch_id") else
-             type(f)(f.name, StringType() if f.name == "ds" else LongType(), True) for f in schema.fields]
-    deltas = spark.read.schema(StructType(typed)).parquet(path)
-    if ds is not None:
-        deltas = deltas.where(F.col("ds") == ds)
-    return cart.lake_rows(cart.merge_states(deltas.drop("batch_id")))
-
+    """The lake table, optionally one ``ds`` partition (the others' files stay unread)."""
+    return cart.lake_rows(KeyedStore(spark, path).read(None if ds is None else [ds]))
 
-# Change audit --------------------------------------------------------------
 
 def audit_writer(path: str):
     """Upsert each batch's audit rows on ``id``: the highest ``seq`` wins, however often a batch repeats."""
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id").agg(F.max_by(F.struct(*rows.columns), "seq").alias("r")).select("r.*")
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        audit.change_audit(batch).write.mode("overwrite").parquet(_delta(path, batch_id))
+        KeyedStore(batch.sparkSession, path).merge(audit.change_audit(batch), key_range("id"), latest, batch_id)
     return write
 
 
 def read_audit(spark: SparkSession, path: str) -> DataFrame:
-    deltas = spark.read.parquet(path).drop("batch_id")
-    latest = deltas.groupBy("id").agg(F.max_by(F.struct(*[c for c in deltas.columns if c != "id"]), "seq").alias("r"))
-    return latest.select("id", "r.op", "r.db_name", "r.t_name", "r.ts", "r.log_before", "r.log_after")
+    return KeyedStore(spark, path).read().drop("seq")
+
+
+def lifecycle_writer(path: str):
+    """Keep one row per order with its milestones up to date."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        KeyedStore(batch.sparkSession, path).merge(lifecycle.order_states(batch), key_range("order_id"), lifecycle.merge_states, batch_id)
+    return write
+
+
+def read_lifecycle(spark: SparkSession, path: str) -> DataFrame:
+    return lifecycle.order_rows(KeyedStore(spark, path).read())
+
+
+def history_writer(path: str):
+    """Extend the version history of dimension rows by each batch of changes.
+
+    Closed versions are only added to.  The newest version of each row lies in a
+    table of its own, from which a later change of the row continues.  Batches
+    come in log order; changes up to the last batch's position are replays.
+    """
+    def newest(rows: DataFrame) -> DataFrame:
+        order = F.struct("version_seq", F.col("valid_to").isNotNull())
+        return rows.groupBy(*history.ROW).agg(F.max_by(F.struct(*rows.columns), order).alias("r")).select("r.*")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, part = batch.sparkSession, key_range("row_id")
+        seen = _earlier(spark, f"{path}/positions", batch_id, "position bigint, batch_id bigint")
+        position = seen.agg(F.max("position")).first()[0] if seen is not None else None
+        new = history.row_changes(batch if position is None else batch.where(F.col("seq") > position))
+        new = materialize(new, spark, "new-changes")
+        store = KeyedStore(spark, f"{path}/newest")
+        held = store.read([r[0] for r in new.select(part).distinct().collect()], batch_id)
+        if held is not None:
+            new = new.unionByName(history.open_as_changes(held.join(new.select(*history.ROW).distinct(), history.ROW, "left_semi")))
+        versions = materialize(history.version_ranges(new), spark, "versions")
+        versions.where("valid_to is not null").write.mode("overwrite").parquet(_delta(f"{path}/closed", batch_id))
+        store.merge(newest(versions), part, newest, batch_id)
+        batch.agg(F.max("seq").alias("position")).write.mode("overwrite").parquet(_delta(f"{path}/positions", batch_id))
+    return write
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """All versions: the closed ones and those that still hold."""
+    held = KeyedStore(spark, f"{path}/newest").read().where("valid_to is null")
+    closed = spark.read.schema(held.schema).parquet(f"{path}/closed").select(*held.columns)
+    return closed.unionByName(held).select(*history.VERSION_COLUMNS)
 
 
 # Log split -----------------------------------------------------------------
