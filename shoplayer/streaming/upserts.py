@@ -137,9 +137,12 @@ def log_split_writer(out: str, devices: str, zone: str = "+08:00"):
     return write
 
 
-# "is_new": "1" of the flat object "common", with what stands before it.
-NEW_FLAG = (r'("common"\s*:\s*\{(?:\s*"(?:[^"\\]|\\.)*+"\s*:\s*(?:"(?:[^"\\]|\\.)*+"|[^",{}\[\]]++)\s*,)*?'
-            r'\s*"is_new"\s*:\s*)"1"')
+def with_old_visitor(line: F.Column, fields: F.Column) -> F.Column:
+    """A record's ``fields`` with ``is_new`` of its ``common`` set to "0" and everything else kept."""
+    common = F.from_json(line, "common map<string,variant>")["common"]
+    kept = F.map_filter(common, lambda name, _: name != "is_new")
+    common = F.to_variant_object(F.map_concat(kept, F.create_map(F.lit("is_new"), F.parse_json(F.lit('"0"')))))
+    return F.map_concat(F.map_filter(fields, lambda name, _: name != "common"), F.create_map(F.lit("common"), common))
 
 
 def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
@@ -161,11 +164,10 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
     repaired = F.when(F.col("first_day").isNotNull() & F.col("event_ms").isNotNull() & (raw == "1")
                       & (F.col("day") != F.col("first_day")), F.lit("0")).otherwise(raw)
     full = applog.full_record(F.col("rec").withField("common.is_new", repaired))
-    whole = F.when(repaired == raw, F.col("line")).when(raw.isNull(), F.col("line")) \
-        .otherwise(F.regexp_replace("line", NEW_FLAG, '$1"0"'))
-    base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"), whole.alias("whole"),
-                         F.col("rec.err").isNotNull().alias("has_err"), F.col("rec.start").isNotNull().alias("has_start"))
-    base = base.withColumn("fields", F.from_json("whole", "map<string,variant>"))
+    base = joined.select(F.date_format("day", DATE).alias("dt"), full.alias("r"), "line", (repaired != raw).alias("is_repaired"),
+                         F.col("rec.err").isNotNull().alias("has_err"), F.col("rec.start").isNotNull().alias("has_start"),
+                         F.from_json("line", "map<string,variant>").alias("fields"))
+    base = base.withColumn("fields", F.when(F.col("is_repaired"), with_old_visitor(F.col("line"), F.col("fields"))).otherwise(F.col("fields")))
     r, has_start, fields = F.col("r"), F.col("has_start"), F.col("fields")
 
     def row(branch: str, value, named) -> F.Column:
@@ -178,7 +180,8 @@ def branch_rows(parsed: DataFrame, devices: DataFrame) -> DataFrame:
         return row(branch, F.when(fields.isNotNull(), F.struct(*[fields[n].alias(n) for n in names], e.alias(branch))),
                    F.struct(*[r[n].alias(n) for n in names], e.alias(branch)))
     main = F.filter(F.array(
-        F.when(F.col("has_err"), F.struct(F.lit("error").alias("branch"), F.col("whole").alias("value"))),
+        F.when(F.col("has_err") & F.col("is_repaired"), row("error", fields, r))
+         .when(F.col("has_err"), F.struct(F.lit("error").alias("branch"), F.col("line").alias("value"))),
         F.when(has_start, row("start", without("err"), r.dropFields("err")))
          .otherwise(row("page", without("err", "displays", "actions"), r.dropFields("err", "displays", "actions")))),
         lambda x: x.isNotNull())

@@ -304,10 +304,22 @@ def test_log_branches_keep_errors_and_unknown_fields(spark):
     devices = spark.createDataFrame([("m", dt.date(2026, 3, 1))], "mid string, first_day date")
     out = upserts.branch_rows(applog.parse_records(log), devices).collect()
     assert sorted(r.branch for r in out) == ["error", "page", "page", "start"]
-    assert next(r.value for r in out if r.branch == "error") == lines[0].replace('"is_new":"1"', '"is_new":"0"')
+    assert json.loads(next(r.value for r in out if r.branch == "error")) == json.loads(lines[0].replace('"is_new":"1"', '"is_new":"0"'))
     assert [r.dt for r in out if r.dt is None] == [None]
 
 
+@pytest.mark.parametrize("common", ['{"geo":{"x":[1,"is_new"]},"is_new":"1","mid":"m"}', '{"mid":"m","is_new":1,"tags":["a"]}', '{"is_new" : "1", "mid":"m"}'])
+def test_the_repaired_flag_reaches_every_branch(spark, common):
+    # A made-up record of a device's second day, with an error, a display and an action.
+    line = '{"common":%s,"err":{"code":1.50},"page":{"page_id":"home","x":null},"displays":[{"item":"3"}],"actions":[{"item":"4"}],"ts":1772500000000}' % common
+    log = spark.createDataFrame([("f", dt.datetime(2026, 3, 3), line)], "file_name string, received_at timestamp, line string")
+    devices = spark.createDataFrame([("m", dt.date(2026, 3, 1))], "mid string, first_day date")
+    out = {r.branch: json.loads(r.value) for r in upserts.branch_rows(applog.parse_records(log), devices).collect()}
+    assert set(out) == {"error", "page", "display", "action"}
+    assert all(value["common"] == json.loads(common) | {"is_new": "0"} for value in out.values())
+    assert out["error"] == json.loads(line) | {"common": out["error"]["common"]} and out["page"]["page"] == {"page_id": "home", "x": None}
+
+
 def test_amounts_beyond_the_column_are_no_amounts(spark):
     rows = spark.createDataFrame([("99999999999999", "99999999999999"), ("2", "1.50")], "q string, p string")
     assert [str(r.a) for r in rows.select(changelog.line_product(F.col("q"), F.col("p")).alias("a")).collect()] == ["None", "3.00"]
