@@ -1,10 +1,12 @@
 """Text likelihood under a hidden Markov language model.
 
-Latent states emit words.  Baum-Welch trains them: each task adds up how often
-its texts are expected to emit each word from each state, Spark adds up the
-tasks by word, and the next round joins the sums to the texts again.  No task
-holds more words than a chunk of texts has.  Scaled forward recursion then gives
-the exact likelihood of whole texts.
+Latent states emit words.  Baum-Welch trains them: each chunk of texts adds up how
+often it is expected to emit each of its words from each state, and the words,
+split by hash into parts, are summed over all chunks.  Texts, counts and shares
+travel in packed blocks, one for each chunk and part, always in the same order,
+so words themselves are sent only once.  No task holds more words than a
+chunk or a part has.  Scaled forward recursion then gives the exact likelihood
+of whole texts.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,17 +24,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import stored, whole_groups
+from shoplayer.llm.common import stored
 from shoplayer.llm.toxicity import remainder
 
 #: The end of a text counts as a word; no other word has white space.
 END = b"\n"
 #: Texts whose words are looked up together have about so many tokens.
-CHUNK_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 22
 #: Training reads texts in stretches of this many tokens.
 STRETCH = 64
-#: Expected counts and shares of states are whole numbers of such parts, so that sums don't depend on their order.
-PARTS = 10_000
+#: Most parts into which words are split; there are as many as the table has partitions otherwise.
+MOST_PARTS = 4096
+#: In place of a part: texts to score only, texts to learn from too, and what isn't about words.
+SCORED, LEARNT, MOVES = -2, -1, -1
 #: Each word is taken to have been seen so many times more, from any state.
 PRIOR = 0.3
 
@@ -98,36 +104,50 @@ def log_likelihoods(states: States, texts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def packed(places: list[int]) -> bytes:
-    """Four bytes a number, all lowest bytes first, which compresses well."""
-    return np.array(places, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def packed(values: np.ndarray) -> bytes:
+    """Four bytes a number, all first bytes first, which compresses well."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def unpacked(data: bytes, kind: str = "<u4") -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view(kind).ravel()
 
 
-def coded(docs: DataFrame, learn: Column) -> DataFrame:
-    """Texts in chunks: a row for each word of a chunk, and one for each text with the places of its words.
+BLOCK = "chunk long, part int, data binary, n binary, doc_ids array<long>"
 
-    ``place`` is -1 for texts.  ``n`` counts a word in the texts to learn from.
+
+def coded(docs: DataFrame, learn: Column, parts: int) -> DataFrame:
+    """Texts in chunks (``BLOCK``): a row for the texts of each kind, and one for the chunk's words of each part.
+
+    Words are joined by spaces, with their counts ``n`` in the texts to learn from.
+    Texts are the places of their words among all words of the chunk, by part, and
+    ``n`` their lengths.
     """
     def chunks(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, chunk = TaskContext.get().partitionId() << 32, 0
         places, counts, texts, size = {END: 0}, Counter(), [], 0
 
         def rows() -> Iterator[pd.DataFrame]:
-            yield pd.DataFrame({"chunk": first + chunk, "place": range(len(places)), "data": list(places), "n": [counts[k] for k in range(len(places))],
-                                "learn": False, "doc_id": 0})
-            yield pd.DataFrame({"chunk": first + chunk, "place": -1, "data": [x[0] for x in texts], "n": 0,
-                                "learn": [x[1] for x in texts], "doc_id": pd.array([x[2] for x in texts], dtype="Int64")})
+            words = list(places)
+            part = np.array([crc32(w) % parts for w in words])
+            order = np.argsort(part, kind="stable")
+            now = np.empty(len(words), dtype="<u4")
+            now[order] = np.arange(len(words))
+            for kind in (SCORED, LEARNT):
+                some = [x for x in texts if x[1] == (kind == LEARNT)]
+                if some:
+                    yield pd.DataFrame({"chunk": first + chunk, "part": kind, "data": [packed(now[np.concatenate([x[0] for x in some])])],
+                                        "n": [np.array([len(x[0]) for x in some], dtype="<u4").tobytes()], "doc_ids": [[x[2] for x in some]]})
+            for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                yield pd.DataFrame({"chunk": first + chunk, "part": part[own[0]], "data": [b" ".join([words[k] for k in own])],
+                                    "n": [np.array([counts[k] for k in own], dtype="<u4").tobytes()], "doc_ids": None})
 
         for frame in frames:
             for doc_id, own, text in zip(frame["doc_id"].astype("Int64"), frame["learn"], frame["text"]):
                 at = [places.setdefault(w, len(places)) for w in tokens(text)] + [0]
                 if own:
                     counts.update(at)
-                texts.append((packed(at), bool(own), doc_id))
+                texts.append((np.array(at, dtype="<u4"), bool(own), None if doc_id is pd.NA else int(doc_id)))
                 size += len(at)
                 if size >= CHUNK_TOKENS:
                     yield from rows()
@@ -137,7 +157,7 @@ def coded(docs: DataFrame, learn: Column) -> DataFrame:
             yield from rows()
 
     rows = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
-    return rows.mapInPandas(chunks, "chunk long, place int, data binary, n long, learn boolean, doc_id long")
+    return rows.mapInPandas(chunks, BLOCK)
 
 
 @contextmanager
@@ -151,91 +171,153 @@ def one_time_shuffles(spark: SparkSession):
         spark.conf.set(CLEANUP, before)
 
 
+def by(frames: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[int, Iterator]]:
+    """Rows in groups of equal ``key``, one row at a time."""
+    return groupby((row for frame in frames for row in frame.itertuples(index=False)), key=lambda row: getattr(row, key))
+
+
+TOTALS = "part int, chunk long, data binary, n binary, sums array<double>"
+
+
 @dataclass
-class Words:
-    """``shares`` has for each word (``id``) the share of each state in its occurrences, in ``PARTS``.
+class Model:
+    """``totals`` has for each part how often each word was seen (``n``) and is expected from each state (``data``).
 
-    ``weight`` turns a share into how much likelier the state emits the word than word counts alone do.
+    A word's share of a state is its expected count with ``PRIOR`` times ``usual`` added,
+    over all its occurrences.  ``weight`` turns a share into how much likelier the
+    state emits the word than word counts alone do.  Unseen words have the mean
+    share of all words.
     """
 
-    shares: DataFrame
-    weight: np.ndarray
+    totals: DataFrame
+    tokens: int
+    words: int
+    usual: np.ndarray
     unseen: np.ndarray
+    weight: np.ndarray
 
     @staticmethod
-    def of(shares: DataFrame, names: list[str], total: int) -> "Words":
-        """``shares`` has ``n``, the word's occurrences, too; ``total`` is the sum of all words' counts with one added to each, and one."""
-        sums = shares.agg(F.count("*").alias("words"), *[F.sum(c).alias(c) for c in names], *[F.sum(F.col(c) * (F.col("n") + 1)).alias(f"n_{c}") for c in names]).first()
-        # A new word comes from a state as often as the distinct words do.
-        unseen = np.array([sums[c] / sums["words"] if sums["words"] else PARTS / len(names) for c in names], dtype=float)
-        weight = total / (np.array([sums[f"n_{c}"] or 0 for c in names], dtype=float) + unseen)
-        return Words(shares.select("id", *names), weight, unseen * weight)
-
-    def emissions(self, part: pd.DataFrame, names: list[str], size: int) -> np.ndarray:
-        """States x places of a chunk whose word rows are ``part``."""
-        table = np.repeat(self.unseen[None], size, axis=0)
-        table[part["place"].to_numpy()] = part[names].to_numpy(dtype=float) * self.weight
-        return table.T
-
-
-def with_texts(known: DataFrame, shares: DataFrame, texts: DataFrame, names: list[str]) -> DataFrame:
-    """The words of each chunk with their shares, and its texts, in one partition."""
-    words = known.join(shares, "id").select("chunk", "place", "id", "n", *names, F.lit(None).cast("binary").alias("data"), F.lit(0).cast("long").alias("doc_id"))
-    none = [F.lit(0).cast("long").alias(c) for c in ("id", "n")] + [F.lit(0).cast("short").alias(c) for c in names]
-    return words.unionByName(texts.select("chunk", "place", *none, "data", "doc_id")).repartition("chunk").sortWithinPartitions("chunk")
-
-
-def chunks_of(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, pd.DataFrame, list[np.ndarray], int]]:
-    """For each chunk its known words, its texts, their places, and how many places there are."""
-    for frame in whole_groups(frames, "chunk"):
-        for _, part in frame.groupby("chunk", sort=False):
-            is_text = part["place"] < 0
-            texts = part[is_text]
-            if len(texts):
-                places = [unpacked(x) for x in texts["data"]]
-                words = part[~is_text]
-                yield words, texts, places, 1 + max(int(words["place"].max()) if len(words) else 0, *(int(x.max()) for x in places))
-
-
-def train_states(known: DataFrame, texts: DataFrame, counts: DataFrame, total: int, n_states: int, rounds: int) -> tuple[States, Words]:
+    def of(totals: DataFrame, k: int) -> "Model":
+        """Needs one row of ``part_sums`` from each part."""
+        found = [r.sums for r in totals.where("part >= 0").select("sums").collect()]
+        n, words, over, after, *rest = np.sum(found, axis=0) if found else np.zeros(4 + 3 * k)
+        used, shared, weighed = np.reshape(rest, (3, k))
+        usual = used / used.sum() if used.sum() else np.full(k, 1 / k)
+        unseen = (shared + PRIOR * usual * over) / words if words else usual
+        return Model(totals, int(n), int(words), usual, unseen, (n + words + 1) / (weighed + PRIOR * usual * after + unseen))
+
+
+def part_sums(n: np.ndarray, expected: np.ndarray) -> list[float]:
+    """What ``Model.of`` needs of a part: sums over its seen words."""
+    n, expected = n[n > 0].astype(float), expected[n > 0].astype(float)
+    over = 1 / (n + PRIOR)
+    after = (n + 1) * over
+    return [n.sum(), len(n), over.sum(), after.sum(), *expected.sum(axis=0), *(over @ expected), *(after @ expected)]
+
+
+def vocabulary(words: DataFrame, k: int) -> DataFrame:
+    """Number the words of each part: the numbers of each chunk's words (``TOTALS``), and first totals with states by chance."""
+    def numbered(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, rows in by(frames, "part"):
+            known, counts = {}, np.zeros(1024, dtype=np.int64)
+            for row in rows:
+                ids = np.array([known.setdefault(w, len(known)) for w in row.data.split(b" ")], dtype="<u4")
+                if len(known) > len(counts):
+                    counts = np.r_[counts, np.zeros(len(known), dtype=np.int64)]
+                counts[ids] += np.frombuffer(row.n, dtype="<u4")
+                yield pd.DataFrame({"part": [part], "chunk": row.chunk, "data": [packed(ids)], "n": None, "sums": None})
+            n = counts[:len(known)]
+            mixed = np.array([crc32(w, 1) for w in known], dtype=np.uint64)[:, None] * np.arange(2654435761, 2654435761 + 2 * k, 2, dtype=np.uint64)
+            chance = 0.5 + (mixed >> np.uint64(24)) % np.uint64(1000) / 1000
+            expected = (n[:, None] * chance / chance.sum(axis=1, keepdims=True)).astype("<f4")
+            yield pd.DataFrame({"part": [part], "chunk": -1, "data": [expected.tobytes()], "n": [n.astype("<i8").tobytes()], "sums": [part_sums(n, expected)]})
+
+    return words.repartition("part").sortWithinPartitions("part", "chunk").mapInPandas(numbered, TOTALS)
+
+
+def with_texts(model: Model, numbers: DataFrame, texts: DataFrame, k: int) -> DataFrame:
+    """``BLOCK`` rows of each chunk together: its texts, then for each part its words' shares (``data``) and counts."""
+    usual, unseen = model.usual, model.unseen
+
+    def shares(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, rows in by(frames, "part"):
+            first = next(rows)  # the totals
+            n = np.frombuffer(first.n, dtype="<i8")
+            share = (np.frombuffer(first.data, dtype="<f4").reshape(-1, k) + PRIOR * usual) / (n[:, None] + PRIOR)
+            share = np.where(n[:, None] > 0, share, unseen).astype("<f4")
+            for row in rows:
+                ids = unpacked(row.data)
+                yield pd.DataFrame({"chunk": [row.chunk], "part": part, "data": [packed(share[ids])], "n": [n[ids].tobytes()], "doc_ids": None})
+
+    both = model.totals.where("part >= 0").unionByName(numbers).select("part", "chunk", "data", "n")
+    words = both.repartition("part").sortWithinPartitions("part", "chunk").mapInPandas(shares, BLOCK)
+    return words.unionByName(texts).repartition("chunk").sortWithinPartitions("chunk", "part")
+
+
+def chunk_parts(rows: Iterator, weight: np.ndarray) -> tuple[list, np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """A chunk's text rows, its words' emissions (places x states) and counts, and each part with its number of words."""
+    texts, shares, counts, sizes = [], [], [], []
+    for row in rows:
+        if row.part < 0:
+            texts.append((row.doc_ids, np.split(unpacked(row.data).astype(np.int64), np.cumsum(np.frombuffer(row.n, dtype="<u4"))[:-1])))
+        else:
+            counts.append(np.frombuffer(row.n, dtype="<i8"))
+            shares.append(unpacked(row.data, "<f4").reshape(len(counts[-1]), -1))
+            sizes.append((row.part, len(counts[-1])))
+    return texts, np.concatenate(shares) * weight, np.concatenate(counts), sizes
+
+
+def train_states(numbers: DataFrame, texts: DataFrame, totals: DataFrame, k: int, rounds: int) -> tuple[States, Model]:
     """Baum-Welch over all ``texts``; the states' emissions are in the second result."""
-    names = [f"s{k}" for k in range(n_states)]
-    part = lambda share: F.round(share * PARTS).cast("short")
-    chance = [0.5 + F.pmod(F.xxhash64("word", F.lit(k)), F.lit(1000)) / 1000 for k in range(n_states)]
-    words = Words.of(counts.select("id", "n", *[part(c / sum(chance)).alias(s) for c, s in zip(chance, names)]), names, total)
-    start, step = np.full((2, n_states), 1 / n_states), np.full((n_states, n_states), 0.1 / n_states) + 0.9 * np.eye(n_states)
+    model = Model.of(totals, k)
+    start, step = np.full((2, k), 1 / k), np.full((k, k), 0.1 / k) + 0.9 * np.eye(k)
     even = lambda x: (x + 0.1) / (x + 0.1).sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        def gathered(frames: Iterator[pd.DataFrame], start=start, step=step, weight=words.weight, unseen=words.unseen) -> Iterator[pd.DataFrame]:
-            own = Words(None, weight, unseen)
-            for found, _, places, size in chunks_of(frames):
-                states, sums = States(start, step, own.emissions(found, names, size)), 0
-                parts = [(x[k:k + STRETCH], k > 0) for x in places for k in range(0, len(x), STRETCH)]
-                for k in range(0, len(parts), 4096):
-                    some = parts[k:k + 4096]
-                    sizes = np.array([len(x) for x, _ in some])
-                    rows = np.zeros((len(some), STRETCH), dtype=np.int64)
-                    rows[np.arange(STRETCH) < sizes[:, None]] = np.concatenate([x for x, _ in some])
-                    sums = sums + expected_counts(states, rows, sizes, np.array([int(late) for _, late in some]))
-                moves, emits = np.split(sums, [(2 + n_states) * n_states])
-                emits = emits.reshape(n_states, -1).T[found["place"].to_numpy()]
-                # Starts and steps go under identifiers below zero.
-                ids = np.r_[-1 - np.arange(2 + n_states), found["id"].to_numpy(dtype=np.int64)]
-                yield pd.DataFrame(np.rint(np.vstack([moves.reshape(-1, n_states), emits]) * PARTS).astype(np.int64), columns=names).assign(id=ids)
-
-        expected = with_texts(known, words.shares, texts, names).mapInPandas(gathered, ", ".join(f"{s} long" for s in names) + ", id long")
-        sums = stored(expected.groupBy("id").agg(*[F.sum(s).alias(s) for s in names]), "expected-counts")
-        moves = np.zeros((2 + n_states, n_states))
-        for row in sums.where("id < 0").collect():
-            moves[-1 - row.id] = [row[s] / PARTS for s in names]
-        start, step = even(moves[:2]), even(moves[2:])
-        emitted = sums.where("id >= 0")
-        used = emitted.agg(*[F.sum(s).alias(s) for s in names]).first()
-        all_used = sum(used[s] or 0 for s in names) or 1
-        n = sum(F.col(s) for s in names) / PARTS
-        shares = [part((F.col(s) / PARTS + PRIOR * (used[s] or 0) / all_used) / (n + PRIOR)).alias(s) for s in names]
-        words = Words.of(emitted.select("id", n.alias("n"), *shares), names, total)
-    return States(start, step, np.zeros((n_states, 0))), words
+        def gathered(frames: Iterator[pd.DataFrame], start=start, step=step, weight=model.weight) -> Iterator[pd.DataFrame]:
+            for chunk, rows in by(frames, "chunk"):
+                found, emit, _, sizes = chunk_parts(rows, weight)
+                if not found:
+                    continue
+                states, sums = States(start, step, emit.T), 0
+                pieces = [(x[j:j + STRETCH], j > 0) for x in found[0][1] for j in range(0, len(x), STRETCH)]
+                for j in range(0, len(pieces), 4096):
+                    some = pieces[j:j + 4096]
+                    lengths = np.array([len(x) for x, _ in some])
+                    block = np.zeros((len(some), STRETCH), dtype=np.int64)
+                    block[np.arange(STRETCH) < lengths[:, None]] = np.concatenate([x for x, _ in some])
+                    sums = sums + expected_counts(states, block, lengths, np.array([int(late) for _, late in some]))
+                moves, emits = np.split(sums, [(2 + k) * k])
+                emits = np.ascontiguousarray(emits.reshape(k, -1).T, dtype="<f4")
+                ends = np.cumsum([size for _, size in sizes])[:-1]
+                yield pd.DataFrame({"part": [MOVES, *[part for part, _ in sizes]], "chunk": chunk, "kind": 1,
+                                    "data": [moves.tobytes(), *[packed(x) for x in np.split(emits, ends)]], "n": None})
+
+        def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for part, rows in by(frames, "part"):
+                if part == MOVES:
+                    yield pd.DataFrame({"part": [part], "chunk": -1, "data": None, "n": None, "sums": [sum(np.frombuffer(row.data) for row in rows)]})
+                    continue
+                seen = next(rows).n
+                n = np.frombuffer(seen, dtype="<i8")
+                total, ids = np.zeros((len(n), k)), None
+                for row in rows:  # for each chunk the words' numbers, then their counts if it has texts to learn from
+                    if row.kind == 0:
+                        ids = unpacked(row.data)
+                    else:
+                        total[ids] += unpacked(row.data, "<f4").reshape(-1, k)
+                yield pd.DataFrame({"part": [part], "chunk": -1, "data": [total.astype("<f4").tobytes()], "n": [seen], "sums": [part_sums(n, total)]})
+
+        expected = with_texts(model, numbers, texts, k).mapInPandas(gathered, "part int, chunk long, kind int, data binary, n binary")
+        known = model.totals.where("part >= 0").select("part", "chunk", F.lit(0).alias("kind"), F.lit(None).cast("binary").alias("data"), "n") \
+            .unionByName(numbers.select("part", "chunk", F.lit(0).alias("kind"), "data", "n"))
+        together = known.unionByName(expected).repartition("part").sortWithinPartitions("part", "chunk", "kind")
+        totals = stored(together.mapInPandas(summed, TOTALS), "expected-counts")
+        moves = totals.where(F.col("part") == MOVES).first()
+        if moves is None:  # nothing to learn from
+            break
+        moves = np.reshape(moves.sums, (2 + k, k))
+        start, step, model = even(moves[:2]), even(moves[2:]), Model.of(totals, k)
+    return States(start, step, np.zeros((k, 0))), model
 
 
 def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int = 4) -> DataFrame:
@@ -246,29 +328,25 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
     alone with one added to each.  Null and empty texts consist of their end
     only; repeated rows are learnt and scored each.
     """
-    names = [f"s{k}" for k in range(n_states)]
     with one_time_shuffles(docs.sparkSession):
-        rows = stored(coded(docs, learn), "coded-texts")
-        words, texts = rows.where("place >= 0"), rows.where("place < 0")
-        counts = stored(words.groupBy(F.col("data").alias("word")).agg(F.sum("n").alias("n")).where("n > 0")
-                        .withColumn("id", F.monotonically_increasing_id()), "word-counts")
-        known = stored(words.select("chunk", "place", F.col("data").alias("word")).join(counts, "word").select("chunk", "place", "id", "n"), "known-words")
-        sizes = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("words")).first()
-        train_tokens, total = sizes["tokens"], sizes["tokens"] + sizes["words"] + 1
-        states, model = train_states(known, texts.where("learn"), counts, total, n_states, rounds)
-    start, step, own = states.start, states.step, Words(None, model.weight, model.unseen)
+        rows = stored(coded(docs, learn, min(MOST_PARTS, max(8, docs.rdd.getNumPartitions()))), "coded-texts")
+        texts = rows.where("part < 0")
+        numbered = stored(vocabulary(rows.where("part >= 0"), n_states), "vocabulary")
+        numbers = numbered.where("chunk >= 0")
+        states, model = train_states(numbers, texts.where(F.col("part") == LEARNT), numbered.where("chunk < 0"), n_states, rounds)
+    start, step, weight, train_tokens, total = states.start, states.step, model.weight, model.tokens, model.tokens + model.words + 1
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for found, part, places, size in chunks_of(frames):
-            n = np.zeros(size, dtype=np.int64)
-            n[found["place"].to_numpy()] = found["n"].to_numpy()
+        for _, rows in by(frames, "chunk"):
+            found, emit, n, _ = chunk_parts(rows, weight)
             alone = np.log10(n + 1) - np.log10(total)
-            base = np.array([alone[x].sum() for x in places])
-            lifted = log_likelihoods(States(start, step, own.emissions(found, names, size)), places)
-            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy(), "n_tokens": [len(x) for x in places], "n_known": [int((n[x] > 0).sum()) for x in places],
-                                "train_tokens": train_tokens, "base_score": base, "score": base + lifted})
+            for doc_ids, places in found:
+                lifted = log_likelihoods(States(start, step, emit.T), places)
+                base = np.array([alone[x].sum() for x in places])
+                yield pd.DataFrame({"doc_id": pd.array([None if x is None or x != x else int(x) for x in doc_ids], dtype="Int64"), "n_tokens": [len(x) for x in places],
+                                    "n_known": [int((n[x] > 0).sum()) for x in places], "train_tokens": train_tokens, "base_score": base, "score": base + lifted})
 
-    return with_texts(known, model.shares, texts, names).mapInPandas(
+    return with_texts(model, numbers, texts, n_states).mapInPandas(
         scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
