@@ -113,6 +113,11 @@ def unpacked(data: bytes, kind: str = "<u4") -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(4, -1).T).view(kind).ravel()
 
 
+def rounded(values: np.ndarray) -> np.ndarray:
+    """Positive numbers to 16 binary digits, so that a quarter of their bytes is zero and takes no room when compressed."""
+    return ((values.astype("<f4").view("<u4") + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view("<f4")
+
+
 BLOCK = "chunk long, part int, data binary, n binary, doc_ids array<long>"
 
 
@@ -235,8 +240,8 @@ def vocabulary(words: DataFrame, k: int) -> DataFrame:
     return words.repartition("part").sortWithinPartitions("part", "chunk").mapInPandas(numbered, TOTALS)
 
 
-def with_texts(model: Model, numbers: DataFrame, texts: DataFrame, k: int) -> DataFrame:
-    """``BLOCK`` rows of each chunk together: its texts, then for each part its words' shares (``data``) and counts."""
+def with_texts(model: Model, numbers: DataFrame, texts: DataFrame, k: int, counts: bool = False) -> DataFrame:
+    """``BLOCK`` rows of each chunk together: its texts, then for each part its words' shares (``data``) and, if asked for, counts."""
     usual, unseen = model.usual, model.unseen
 
     def shares(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -244,10 +249,10 @@ def with_texts(model: Model, numbers: DataFrame, texts: DataFrame, k: int) -> Da
             first = next(rows)  # the totals
             n = np.frombuffer(first.n, dtype="<i8")
             share = (np.frombuffer(first.data, dtype="<f4").reshape(-1, k) + PRIOR * usual) / (n[:, None] + PRIOR)
-            share = np.where(n[:, None] > 0, share, unseen).astype("<f4")
+            share = rounded(np.where(n[:, None] > 0, share, unseen))
             for row in rows:
                 ids = unpacked(row.data)
-                yield pd.DataFrame({"chunk": [row.chunk], "part": part, "data": [packed(share[ids])], "n": [n[ids].tobytes()], "doc_ids": None})
+                yield pd.DataFrame({"chunk": [row.chunk], "part": part, "data": [packed(share[ids])], "n": [n[ids].tobytes() if counts else b""], "doc_ids": None})
 
     both = model.totals.where("part >= 0").unionByName(numbers).select("part", "chunk", "data", "n")
     words = both.repartition("part").sortWithinPartitions("part", "chunk").mapInPandas(shares, BLOCK)
@@ -262,8 +267,8 @@ def chunk_parts(rows: Iterator, weight: np.ndarray) -> tuple[list, np.ndarray, n
             texts.append((row.doc_ids, np.split(unpacked(row.data).astype(np.int64), np.cumsum(np.frombuffer(row.n, dtype="<u4"))[:-1])))
         else:
             counts.append(np.frombuffer(row.n, dtype="<i8"))
-            shares.append(unpacked(row.data, "<f4").reshape(len(counts[-1]), -1))
-            sizes.append((row.part, len(counts[-1])))
+            shares.append(unpacked(row.data, "<f4").reshape(-1, len(weight)))
+            sizes.append((row.part, len(shares[-1])))
     return texts, np.concatenate(shares) * weight, np.concatenate(counts), sizes
 
 
@@ -287,7 +292,7 @@ def train_states(numbers: DataFrame, texts: DataFrame, totals: DataFrame, k: int
                     block[np.arange(STRETCH) < lengths[:, None]] = np.concatenate([x for x, _ in some])
                     sums = sums + expected_counts(states, block, lengths, np.array([int(late) for _, late in some]))
                 moves, emits = np.split(sums, [(2 + k) * k])
-                emits = np.ascontiguousarray(emits.reshape(k, -1).T, dtype="<f4")
+                emits = rounded(emits.reshape(k, -1).T.copy())
                 ends = np.cumsum([size for _, size in sizes])[:-1]
                 yield pd.DataFrame({"part": [MOVES, *[part for part, _ in sizes]], "chunk": chunk, "kind": 1,
                                     "data": [moves.tobytes(), *[packed(x) for x in np.split(emits, ends)]], "n": None})
@@ -346,7 +351,7 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
                 yield pd.DataFrame({"doc_id": pd.array([None if x is None or x != x else int(x) for x in doc_ids], dtype="Int64"), "n_tokens": [len(x) for x in places],
                                     "n_known": [int((n[x] > 0).sum()) for x in places], "train_tokens": train_tokens, "base_score": base, "score": base + lifted})
 
-    return with_texts(model, numbers, texts, n_states).mapInPandas(
+    return with_texts(model, numbers, texts, n_states, counts=True).mapInPandas(
         scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
