@@ -30,7 +30,7 @@ from shoplayer.llm.toxicity import remainder
 #: The end of a text counts as a word; no other word has white space.
 END = b"\n"
 #: Texts whose words are looked up together have about so many tokens.
-CHUNK_TOKENS = 1 << 22
+CHUNK_TOKENS = 1 << 23
 #: Training reads texts in stretches of this many tokens.
 STRETCH = 64
 #: Most parts into which words are split; there are as many as the table has partitions otherwise.
