@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from shoplayer.session import materialize
 
 #: Column that names one stored row: its file and its position in that file.
-ROW = "__row"
+ROW = "__stored_row_position"
+ROW_TYPE = "struct<file:string,row:bigint>"
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -27,7 +28,9 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     join, an aggregate, rows made in memory) is written once to get them.
     """
     if ROW in docs.columns:
-        return docs
+        if docs.schema[ROW].dataType.simpleString() == ROW_TYPE:
+            return docs
+        docs = docs.drop(ROW)  # says nothing about positions
     for table in (lambda: docs, lambda: stored(docs, "rows")):
         df = table()
         try:
@@ -64,9 +67,10 @@ def without_rows(keyed_docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Only documents that a filter marks are joined; all others stay where they are.
     """
-    rows = marked(keyed_docs, dropped.select(ROW), ROW)
+    own = F.struct(*[F.col(f"`{c}`") for c in keyed_docs.columns if c != ROW]).alias("document")  # apart from what is added here
+    rows = marked(keyed_docs.select(ROW, own), dropped.select(ROW), ROW)
     unsure = rows.where(MAYBE).join(dropped.select(ROW), ROW, "left_anti")
-    return rows.where(f"not {MAYBE}").unionByName(unsure).drop(ROW, MAYBE)
+    return rows.where(f"not {MAYBE}").unionByName(unsure).select("document.*")
 
 
 def whole_groups(frames: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:

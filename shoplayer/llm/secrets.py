@@ -46,18 +46,36 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
 
+#: Matches that are walked through together.
+WALK = 128
+
+
 def placed(text: Column, found: Column, pattern: str) -> Column:
-    """Each match with its ``start`` and ``end`` in characters, from the lengths of matches and gaps."""
-    gaps = F.split(text, pattern, -1)
-    start = lambda state, pair: state["at"] + F.char_length(pair["gap"])
-    walk = F.aggregate(
-        F.slice(F.zip_with(found, gaps, lambda m, g: F.struct(m.alias("match"), g.alias("gap"))), F.lit(1), F.size(found)),
-        F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<match:string,start:int,end:int>>)").alias("out")),
-        lambda s, p: F.struct(
-            (start(s, p) + F.char_length(p["match"])).alias("at"),
-            F.array_append(s["out"], F.struct(p["match"].alias("match"), start(s, p).alias("start"),
-                                              (start(s, p) + F.char_length(p["match"])).alias("end"))).alias("out")),
-        lambda s: s["out"])
+    """Each match with its ``start`` and ``end`` in characters, from the lengths of matches and gaps.
+
+    An array that grows is copied at every step, so matches are walked through in
+    blocks: first the blocks' lengths are added up, then those within each block.
+    """
+    def ends(sizes: Column, start: Column) -> Column:
+        """``start`` and the running sum of ``sizes`` after it."""
+        first = F.struct(start.cast("int").alias("at"), F.array(start.cast("int")).alias("out"))
+        return F.aggregate(sizes, first, lambda s, n: F.struct((s["at"] + n).alias("at"), F.array_append(s["out"], s["at"] + n).alias("out")), lambda s: s["out"])
+
+    def bound(value: Column, use) -> Column:
+        """``use`` of a value that is computed once only."""
+        return F.transform(F.array(value), use)[0]
+
+    def in_blocks(pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pairs), F.lit(WALK))
+        return F.transform(starts, lambda k: bound(F.slice(pairs, k, F.lit(WALK)), lambda b: F.struct(
+            b.alias("pairs"), F.aggregate(b, F.lit(0), lambda n, p: n + p["size"]).alias("size"))))
+
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    pairs = F.zip_with(found, gaps, lambda m, gap: F.struct(m.alias("match"), (F.char_length(gap) + F.char_length(m)).alias("size")))
+    whole = bound(bound(pairs, in_blocks), lambda x: F.zip_with(
+        x, F.slice(ends(F.transform(x, lambda b: b["size"]), F.lit(0)), F.lit(1), F.size(x)), lambda b, at: F.struct(b["pairs"].alias("pairs"), at.alias("at"))))
+    span = lambda p, end: F.struct(p["match"].alias("match"), (end - F.char_length(p["match"])).alias("start"), end.alias("end"))
+    walk = F.flatten(F.transform(whole, lambda b: F.zip_with(b["pairs"], F.slice(ends(F.transform(b["pairs"], lambda p: p["size"]), b["at"]), F.lit(2), F.size(b["pairs"])), span)))
     return F.when(F.size(found) > 0, walk).otherwise(F.expr("cast(array() as array<struct<match:string,start:int,end:int>>)"))
 
 

@@ -41,6 +41,15 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
     return whole.where("full is not null").select(F.inline(F.expr(fold)))
 
 
+def with_own_places(rows: DataFrame) -> DataFrame:
+    """Rows equal in ``place``, copies under one identifier, get places of their own; all others keep theirs."""
+    repeated = stored(rows.groupBy("place").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return rows
+    own = F.when(F.col("copies").isNotNull(), F.xxhash64("place", ROW)).otherwise(F.col("place"))
+    return stored(rows.join(repeated, "place", "left").withColumn("place", own).drop("copies"), "shard-rows")
+
+
 def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_dir: str | None = None) -> DataFrame:
     """One row per document: ``ROW``, ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``slot``, ``version``.
 
@@ -53,7 +62,8 @@ def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_dir: str |
     text = F.coalesce("text", F.lit(""))
     rows = stored(with_row_key(docs).select(
         ROW, "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(slots)).cast("int").alias("virtual_slot")), "shard-rows")
+        F.xxhash64("doc_id", "text").alias("place")), "shard-rows")
+    rows = with_own_places(rows).withColumn("virtual_slot", F.pmod("place", F.lit(slots)).cast("int")).drop("place")
     sizes = stored(rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "shard-slots")
     map_dir = map_dir or f"{new_run_dir(spark, 'slot-map')}/versions"
     earlier = latest_map(spark, map_dir)

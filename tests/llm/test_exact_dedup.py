@@ -38,3 +38,12 @@ def test_one_document_of_each_text_remains(odd, none):
     texts = [plain(r.text) for r in left.collect()]
     assert len(texts) == len(set(texts)) == len({plain(r.text) for r in odd.collect()})
     assert drop_exact_duplicates(none).count() == exact_duplicates(none).count() == 0
+
+
+def test_columns_that_look_like_row_keys_lose_no_document(spark):
+    rows = [(k, text, 1, "x") for k, text in enumerate(["same", "same", "of its own"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, __row long, __maybe string")
+    left = drop_exact_duplicates(docs)
+    assert left.columns == docs.columns and {tuple(r) for r in left.collect()} == {rows[0], rows[2]}
+    clashing = docs.withColumnRenamed("__row", "__stored_row_position")
+    assert {r.text for r in drop_exact_duplicates(clashing).collect()} == {"same", "of its own"}

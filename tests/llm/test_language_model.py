@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus import SCHEMA, prose
+from corpus import SCHEMA
 from shoplayer.llm.language_model import States, expected_counts, log_likelihoods, score_texts
 
 

@@ -1,7 +1,8 @@
 import random
 import re
+import time
 
-from corpus import SCHEMA, prose
+from corpus import SCHEMA
 from shoplayer.llm.secrets import find_secrets
 
 FORMS = {
@@ -60,3 +61,14 @@ def test_odd_rows(odd, none):
     found = find_secrets(odd).collect()
     assert len(found) == odd.count() and all(r.secrets == [] for r in found)
     assert find_secrets(none).count() == 0
+
+
+def test_time_grows_with_the_matches_of_a_text(spark):
+    """Positions stay exact over many blocks, and four times the matches take nowhere near 16 times as long."""
+    took = {}
+    for n in (100, 10_000, 40_000):
+        began = time.perf_counter()
+        spans = scan(spark, ["é 0123456789abcdef" * n])[0]  # not a secret, made up for the test
+        took[n] = time.perf_counter() - began
+        assert [s for s in spans if s[0] == "hex"] == [("hex", 18 * k + 2, 18 * k + 18) for k in range(n)]
+    assert took[40_000] < 8 * took[10_000]

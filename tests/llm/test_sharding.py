@@ -32,3 +32,10 @@ def test_odd_rows(odd, none):
     assert len({(r.shard, r.slot) for r in found}) == len(found)
     assert {r.size for r in found if r.doc_id == 0} == {1}
     assert shard(none).count() == 0
+
+
+def test_copies_of_one_row_fill_all_shards(spark):
+    docs = spark.createDataFrame([(1, "same text", "en", "s", 0, "", 0, "")] * 6000 + [(None, None, "en", "s", 0, "", 0, "")] * 3000, SCHEMA)
+    found = shard(docs, shards=4).groupBy("shard").agg({"size": "sum", "slot": "max", "doc_id": "count"}).collect()
+    sizes = [r["sum(size)"] for r in found]
+    assert len(sizes) == 4 and max(sizes) < 1.05 * min(sizes)
