@@ -131,8 +131,7 @@ def moderation_chain(spark: SparkSession, base: str) -> DataFrame:
     joined = moderation.comment_with_order(db, dic)
     joined.write.mode("overwrite").parquet(f"{run}/joined_reviews")
     lexicon = spark.read.parquet(f"{run}/lexicon")
-    verdicts = moderation.moderate(spark.read.parquet(f"{run}/joined_reviews"), lexicon,
-                                   moderation.lexicon_words(lexicon))
+    verdicts = moderation.moderate(spark.read.parquet(f"{run}/joined_reviews"), lexicon)
     write_serving(verdicts.select("order_id", "user_id", "consignee", "ts_ms", "ds", "msg",
                                   *moderation.VERDICT_COLUMNS), f"{run}/serving", batch_id=0)
     return read_serving(spark, f"{run}/serving", VERDICT_SCHEMA)

@@ -101,18 +101,21 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_BYTES = 64_000_000
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Broadcast a reference side (rules, a dictionary, a word list) after checking its size.
 
     Such sides join facts on keys with few distinct values (a table name, a
     grade code), so a shuffled join would put every fact of a hot key in one
-    task.  The side is counted first (a small action over reference data):
-    within ``max_rows`` it is broadcast; beyond that it is left to a shuffled
-    join, where adaptive execution splits skewed partitions.
+    task.  The side's text is measured first (a small action over reference
+    data), with 16 bytes added for each cell: within ``max_bytes`` it is
+    broadcast; beyond that it is left to a shuffled join, where adaptive
+    execution splits skewed partitions.
     """
     if df.isStreaming:
         return df
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    cells = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + F.lit(16) for c in df.columns]
+    size = df.agg(F.sum(sum(cells[1:], cells[0]).cast("bigint"))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

@@ -94,12 +94,11 @@ def comment_with_order_stream(changes: DataFrame, dic: DataFrame, window_ms: int
                         "review_seq", "info_seq", "r_time")
 
 
-def moderation_stream(joined: DataFrame, lexicon: DataFrame, words: list[str]) -> DataFrame:
-    """Exactly deduplicated joined reviews (state kept for good), graded P0 or P1.
+def moderation_stream(joined: DataFrame) -> DataFrame:
+    """Exactly deduplicated joined reviews (state kept for good), to be graded in each micro-batch.
 
-    The word list is read once when the query starts.
+    Pass ``moderation.grade`` with the word list as the writer's transform.
     """
     kept = joined.dropDuplicates(["order_id", "ts_ms"])
-    rows = kept.select("order_id", "user_id", F.col("info_consignee").alias("consignee"), "ts_ms", "ds",
+    return kept.select("order_id", "user_id", F.col("info_consignee").alias("consignee"), "ts_ms", "ds",
                        F.coalesce("comment_txt", F.lit("")).alias("msg"))
-    return moderation.grade(rows, lexicon, words)

@@ -173,7 +173,7 @@ def test_archive_buckets(spark):
 def test_exact_and_contained_terms(spark):
     lex = spark.createDataFrame([("zork",)], "word string")
     msgs = spark.createDataFrame([("ok,zork",), ("ok,zork,,",), ("ok, zork",), ("fine",)], "msg string")
-    out = {r["msg"]: r for r in moderation.grade(msgs, lex, ["zork"]).collect()}
+    out = {r["msg"]: r for r in moderation.grade(msgs, lex).collect()}
     assert out["ok,zork"]["violation_grade"] == "P0" and out["ok,zork,,"]["violation_grade"] == "P0"
     assert out["ok, zork"]["violation_grade"] == "P1" and out["ok, zork"]["is_violation"] == 0
     assert out["fine"]["violation_grade"] == "" and out["fine"]["violation_msg"] == ""
@@ -183,7 +183,7 @@ def test_contained_terms_leftmost_longest(spark):
     words = ["ab", "abc", "c d", "x.y"]
     lex = spark.createDataFrame([(w,) for w in words], "word string")
     msgs = spark.createDataFrame([("zabcd, c d and x.y and xzy",)], "msg string")
-    out = moderation.grade(msgs, lex, words).collect()[0]
+    out = moderation.grade(msgs, lex).collect()[0]
     assert out["violation_msg"] == "abc, c d, x.y"
 
 
@@ -195,14 +195,16 @@ def test_contained_words_match_a_plain_scan_for_any_list(spark):
         words = sorted(listed)
         texts = ["".join(rng.choice("abc\\E.河 ") for _ in range(40)) for _ in range(300)] + ["", "ccbbcaaabc"]
         rows = spark.createDataFrame(list(enumerate(texts)), "k int, msg string")
-        found = {r.k: r.w for r in rows.select("k", moderation.contained_words(F.col("msg"), words).alias("w")).collect()}
+        lex = spark.createDataFrame([(w,) for w in words], "word string")
+        found, joined = ({r["k"]: r["_found"] or [] for r in moderation.with_contained_words(rows, lex, "msg", most_bytes).collect()}
+                         for most_bytes in (moderation.PATTERN_BYTES, 0))
         for k, text in enumerate(texts):
             at, want = 0, []
             while at < len(text):
                 fits = [text[at:end] for end in range(at + 1, at + most) if text[at:end] in listed]
                 want += fits[-1:]
                 at += len(fits[-1]) if fits else 1
-            assert found[k] == want, (text, words[:50])
+            assert found[k] == joined[k] == want, (text, words[:50])
 
 
 def test_storage_keys_example(spark):
@@ -288,11 +290,11 @@ def test_small_side_broadcasts_only_within_its_bound(spark):
 
     rules = spark.createDataFrame([(i, str(i)) for i in range(5)], "k int, v string")
     facts = spark.range(100).select((F.col("id") % 5).cast("int").alias("k"))
-    hinted = facts.join(small_side(rules, max_rows=10), "k")._jdf.queryExecution().analyzed().toString()
+    hinted = facts.join(small_side(rules, max_bytes=1000), "k")._jdf.queryExecution().analyzed().toString()
     assert "broadcast" in hinted.lower()
-    plain = facts.join(small_side(rules, max_rows=3), "k")._jdf.queryExecution().analyzed().toString()
+    plain = facts.join(small_side(rules, max_bytes=10), "k")._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in plain.lower()
-    assert facts.join(small_side(rules, max_rows=3), "k").count() == 100
+    assert facts.join(small_side(rules, max_bytes=10), "k").count() == 100
 
 
 def test_log_branches_keep_errors_and_unknown_fields(spark):
