@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import add_time_columns
-from shoplayer.operators import audience, dims, lookups, trade, windows
+from shoplayer.operators import accounts, audience, dims, journeys, lookups, trade, windows
 from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import changelog
 from shoplayer.sources.changelog import AMOUNT, by_source_table, read_table
@@ -173,3 +173,18 @@ def sku_conversion(spark: SparkSession, base: str) -> DataFrame:
     """Daily visitors, cart users, order users and paying users of each SKU."""
     views = audience.stored_page_views(read_table(spark, base, "page_topic"))
     return audience.sku_conversion(views, _tables(spark, base, "cart_info", "order_info", "order_detail", "payment_info"))
+
+
+def order_issues(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose total, lines, payments and refunds disagree, with what is wrong."""
+    return accounts.order_issues(_db(spark, base))
+
+
+def user_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """One row per user with the current profile and all activity so far."""
+    return accounts.user_profiles(_db(spark, base), read_table(spark, base, "page_topic"))
+
+
+def order_visits(spark: SparkSession, base: str) -> DataFrame:
+    """Each new order with the visit that brought it: channel, landing page and search keyword."""
+    return journeys.order_attribution(_db(spark, base), read_table(spark, base, "page_topic"))

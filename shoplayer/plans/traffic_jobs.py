@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import local_date
-from shoplayer.operators import audience, traffic, windows
+from shoplayer.operators import audience, identity, journeys, traffic, windows
 from shoplayer.operators.trade import cart_add
 from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import applog
@@ -113,6 +113,24 @@ def retention(spark: SparkSession, base: str) -> DataFrame:
     return audience.device_retention(audience.stored_page_views(read_table(spark, base, "page_topic")))
 
 
+def page_paths(spark: SparkSession, base: str) -> DataFrame:
+    """How many sessions go from which page to which next page, per day and step."""
+    return journeys.page_paths(read_table(spark, base, "page_topic"))
+
+
+def late_page_views(spark: SparkSession, base: str) -> DataFrame:
+    """Page views that the 10-second summaries would lose each day under several watermark delays."""
+    return journeys.late_views(applog.page_views(_parsed(spark, base)))
+
+
+def identities(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table of devices and users with the person they belong to, and read it."""
+    names = lambda common: [common[kind].alias(kind) for kind in ("mid", "uid")]
+    logged = applog.clean_records(_parsed(spark, base)).select(*names(F.col("rec.common")))
+    stored = read_table(spark, base, "page_topic").select(*names(F.col("common")))
+    return materialize(identity.persons(identity.sightings(logged.unionByName(stored))), spark, "persons")
+
+
 def home_detail_visitors(spark: SparkSession, base: str) -> DataFrame:
     """Daily home and product-detail visitors per 3-second window."""
     views = applog.page_views(_parsed(spark, base)).select(
