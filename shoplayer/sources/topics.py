@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -99,21 +99,24 @@ def through_serving(spark: SparkSession, rows: DataFrame, label: str) -> DataFra
 
 
 def write_day_partitioned(df: DataFrame, path: str, bucket: str = "bucket", text: str = "line",
-                          source: str | None = None, max_records_per_file: int = 1_000_000) -> None:
-    """Archive text lines under one folder per bucket (``day=yyyyMMdd`` or ``error_bucket``).
-
-    With ``source``, lines are further grouped by the file they arrived in, so
-    the source stays known when the archive is read back.  Rows are not
-    shuffled by bucket (one day would then land in one task); each task sorts
-    its rows by folder and writes its own files, rolled by record count.
+                          file_bytes: int = 128 * 1024 * 1024) -> None:
+    """Archive text lines under one folder per bucket, in files of about ``file_bytes`` each.
+
+    The bytes of each bucket are summed first, which says how many files it
+    takes; its lines are then dealt evenly over them, one task to a file.  So a
+    large day is written by many tasks, and a small one gives one file.  A
+    single line longer than a file still stays whole.  ``df`` is read twice:
+    pass a stored table.
     """
-    parts = ["bucket"] + (["source_file"] if source else [])
-    cols = [F.col(text).alias("value"), F.col(bucket).alias("bucket")]
-    if source:
-        cols.append(F.col(source).alias("source_file"))
-    (df.select(*cols).sortWithinPartitions(*parts)
-     .write.mode("append").option("maxRecordsPerFile", max_records_per_file)
-     .partitionBy(*parts).text(path))
+    lines = df.select(F.col(text).alias("value"), F.col(bucket).alias("bucket"))
+    sizes = lines.groupBy("bucket").agg(F.ceil(F.sum(F.octet_length("value") + F.lit(1)) / F.lit(file_bytes)).alias("files"))
+    # One row a day: few enough for a window without keys and for a broadcast.
+    sizes = sizes.select("bucket", "files", (F.sum("files").over(Window.orderBy("bucket")) - F.col("files")).alias("first")).persist()
+    total = sizes.agg(F.sum("files")).first()[0] or 1
+    dealt = lines.withColumn("place", F.monotonically_increasing_id()).join(F.broadcast(sizes), "bucket") \
+        .withColumn("file", (F.col("first") + F.pmod(F.xxhash64("place"), F.col("files"))).cast("int"))
+    dealt.repartitionById(int(total), "file").select("value", "bucket").write.mode("append").partitionBy("bucket").text(path)
+    sizes.unpersist()
 
 
 def read_day_partitioned(spark: SparkSession, path: str) -> DataFrame:

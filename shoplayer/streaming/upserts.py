@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from shoplayer.functions.timefmt import DATE
 from shoplayer.operators import audit, cart, dims, history, lifecycle, trade
@@ -204,24 +205,24 @@ def branch_counts(spark: SparkSession, out: str) -> DataFrame:
 def order_cancel_writer(store: str, topic: str):
     """Store each batch's line-related changes, then join its cancels to the lines stored so far.
 
-    Only lines of the batch's cancelled orders are rebuilt. Feed it
+    Changes lie in folders by ranges of the hashed order id, which all of these tables
+    carry; only the ranges of the batch's cancelled orders are read. Feed it
     ``first_arrivals``, so that a cancel replayed later gives no second row.
     """
+    order_id = F.when(source_table() == "order_info", F.col("after")["id"]).otherwise(F.col("after")["order_id"])
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        related = batch.where(source_table().isin(trade.LINE_TABLES))
-        related.write.mode("overwrite").parquet(_delta(store, batch_id))
-        ids = trade.transitions(batch, "order_info", "order_status", trade.ORDER_CANCELLED,
-                                F.col("after")["id"].alias("_oid"), from_=trade.ORDER_UNPAID).distinct()
-        stored = spark.read.parquet(store).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        order_key = F.when(source_table() == "order_info", F.col("after")["id"]).otherwise(F.col("after")["order_id"])
-        line_ids = stored.where(source_table() == "order_detail").join(
-            ids, F.col("after")["order_id"] == F.col("_oid"), "left_semi").select(F.col("after")["id"].alias("_lid"))
-        mine = stored.join(ids, order_key == F.col("_oid"), "left_semi").unionByName(
-            stored.where(source_table().isin("order_detail_activity", "order_detail_coupon"))
-            .join(line_ids, F.col("after")["order_detail_id"] == F.col("_lid"), "left_semi"))
-        facts = trade.order_cancel(batch, trade.order_detail(mine))
-        write_topic(facts, topic, batch_id, key=["id"])
+        related = batch.where(source_table().isin(trade.LINE_TABLES)).withColumn("_oid", order_id).where("_oid is not null")
+        related.withColumn("orders", key_range("_oid")).hint("rebalance", "orders").write.mode("overwrite") \
+            .partitionBy("orders").parquet(_delta(store, batch_id))
+        ids = materialize(trade.transitions(batch, "order_info", "order_status", trade.ORDER_CANCELLED,
+                                            F.col("after")["id"].alias("_oid"), from_=trade.ORDER_UNPAID).distinct(), spark, "cancelled")
+        ranges = [r[0] for r in ids.select(key_range("_oid")).distinct().collect()]
+        schema = StructType(related.schema.fields + [StructField("orders", StringType()), StructField("batch_id", LongType())])
+        stored = spark.read.schema(schema).parquet(store).where(F.col("orders").isin(ranges) & (F.col("batch_id") <= batch_id))
+        mine = stored.drop("batch_id", "orders").join(ids, "_oid", "left_semi").drop("_oid")
+        write_topic(trade.order_cancel(batch, trade.order_detail(mine)), topic, batch_id, key=["id"])
     return write
 
 
