@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplayer.functions.timefmt import local_date
-from shoplayer.operators import audience, identity, journeys, traffic, windows
+from shoplayer.operators import audience, identity, journeys, related, traffic, windows
 from shoplayer.operators.trade import cart_add
 from shoplayer.session import materialize, new_run_dir
 from shoplayer.sources import applog
@@ -123,6 +123,11 @@ def late_page_views(spark: SparkSession, base: str) -> DataFrame:
     return journeys.late_views(applog.page_views(_parsed(spark, base)))
 
 
+def related_skus(spark: SparkSession, base: str) -> DataFrame:
+    """For each SKU the ten others most often viewed by the same devices."""
+    return related.related_products(related.product_views(read_table(spark, base, "page_topic")))
+
+
 def identities(spark: SparkSession, base: str) -> DataFrame:
     """Write the table of devices and users with the person they belong to, and read it."""
     names = lambda common: [common[kind].alias(kind) for kind in ("mid", "uid")]

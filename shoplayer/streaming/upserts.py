@@ -17,6 +17,7 @@ from shoplayer.functions.timefmt import DATE
 from shoplayer.operators import audit, cart, dims, history, lifecycle, trade
 from shoplayer.session import materialize, small_side
 from shoplayer.sources import applog
+from shoplayer.sources.catalog import place_tables
 from shoplayer.sources.changelog import source_table
 from shoplayer.sources.keyed_store import KeyedStore, key_range, path_exists
 from shoplayer.sources.topics import read_day_partitioned, write_topic
@@ -286,58 +287,58 @@ def _is_rule() -> F.Column:
     return F.col("source")["db"] == RULE_DB
 
 
-def dim_upkeep_writer(store: str):
+ROUTED = "server_id string, seq bigint, op string, ts_ms bigint, row_key string, cells map<string,string>, sink_table string, batch_id bigint"
+
+
+def dim_upkeep_writer(store: str, database: str):
     """Dimension upkeep per micro-batch: rules first, then the batch's data routed by them.
 
     The batch's rule changes are stored, the stored rules (this batch and
     earlier ones) are re-read, and each data change is routed by the rule
-    version live at its ``ts_ms``.  The routed cells and the set of tables that
-    exist after the batch's create and drop actions are written as this
-    batch's deltas, so a replayed batch rewrites the same output.
+    version live at its ``ts_ms``.  Tables that the batch's rules or data touch
+    are then created or dropped in the catalog's ``database``; each stands over
+    rows written by the batch that touched it last, so a repeated batch gives
+    the same tables.  Other tables stay as they are.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.where(_is_rule()).write.mode("overwrite").parquet(_delta(f"{store}/rules", batch_id))
-        rules = (spark.read.parquet(f"{store}/rules").where(F.col("batch_id") <= batch_id).drop("batch_id")
-                 .dropDuplicates(["seq"]))
-        data = batch.where(~_is_rule())
-        routed = route_as_of(data, rule_versions(rules), "dim")
+        stored = spark.read.parquet(f"{store}/rules").where(F.col("batch_id") <= batch_id)
+        rules = stored.drop("batch_id").dropDuplicates(["seq"])
+        routed = route_as_of(batch.where(~_is_rule()), rule_versions(rules), "dim")
         img = F.when((F.col("op") == "d") | F.col("after").isNull(), F.col("before")).otherwise(F.col("after"))
         cells = routed.select(F.col("source")["server_id"].alias("server_id"), "seq", "op", "ts_ms", "sink_table",
                               img[F.col("sink_row_key")].alias("row_key"),
                               dims.restrict_cells(img, F.col("sink_columns")).alias("cells"))
-        cells.write.mode("overwrite").parquet(_delta(f"{store}/routed", batch_id))
-        tables = dims.sync_dim_tables(rules).groupBy("sink_table").agg(
-            F.max_by("exists_after", F.struct("seq", "step")).alias("exists"))
-        tables.where("exists").select("sink_table").write.mode("overwrite").parquet(
-            _delta(f"{store}/tables", batch_id))
+        cells.write.mode("overwrite").partitionBy("sink_table").parquet(_delta(f"{store}/routed", batch_id))
+
+        # Tables are as few as rules.
+        changed = stored.where((F.col("batch_id") == batch_id) & (source_table() == dims.DIM_RULES)).select(
+            F.explode(F.array(F.col("before")["sink_table"], F.col("after")["sink_table"])).alias("sink_table"))
+        history_of = spark.read.schema(ROUTED).parquet(f"{store}/routed").where(F.col("batch_id") <= batch_id)
+        fed = history_of.where(F.col("batch_id") == batch_id).select("sink_table")
+        touched = [r[0] for r in changed.unionByName(fed).where("sink_table is not null").distinct().collect()]
+        standing = {r[0] for r in dims.sync_dim_tables(rules).groupBy("sink_table").agg(
+            F.max_by("exists_after", F.struct("seq", "step")).alias("exists")).where("exists").collect()}
+        rows = _delta(f"{store}/tables", batch_id)
+        dim_cells(history_of.where(F.col("sink_table").isin(touched)), rules).write.mode("overwrite").partitionBy("sink_table").parquet(rows)
+        place_tables(spark, database, store, {t: f"{rows}/sink_table={t}" if t in standing else None for t in touched})
     return write
 
 
-def dim_upkeep_state(spark: SparkSession, store: str) -> DataFrame:
-    """Dimension cells after every stored batch.
+def dim_cells(routed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Cells of the dimension tables after all ``routed`` changes, under hashed row keys.
 
     A rule update or delete empties its sink table at that moment, so cells
-    routed to it earlier are dropped; tables that exist after the last batch
-    hold the rest, applied cell by cell in ``seq`` order.
+    routed to it earlier are dropped; the rest are applied in ``seq`` order.
     """
-    routed = spark.read.parquet(f"{store}/routed").drop("batch_id").dropDuplicates(["server_id", "seq"])
-    rules = spark.read.parquet(f"{store}/rules").drop("batch_id").dropDuplicates(["seq"])
-    dim_rules = rules.where(source_table() == dims.DIM_RULES)
-    empties = (dim_rules.where(F.col("op").isin("u", "d")).select(F.col("before")["sink_table"].alias("sink_table"),
-                                                                  "ts_ms")
-               .unionByName(dim_rules.where(F.col("op") == "u").select(F.col("after")["sink_table"].alias("sink_table"),
-                                                                       "ts_ms"))
-               .groupBy("sink_table").agg(F.max("ts_ms").alias("emptied_at")))
-    kept = routed.join(empties, "sink_table", "left").where(
+    dim_rules = rules.where((source_table() == dims.DIM_RULES) & F.col("op").isin("u", "d"))
+    sinks = F.array(F.col("before")["sink_table"], F.when(F.col("op") == "u", F.col("after")["sink_table"]))
+    empties = dim_rules.select(F.explode(sinks).alias("sink_table"), "ts_ms").groupBy("sink_table").agg(F.max("ts_ms").alias("emptied_at"))
+    kept = routed.drop("batch_id").dropDuplicates(["server_id", "seq"]).join(empties, "sink_table", "left").where(
         F.col("emptied_at").isNull() | (F.col("ts_ms") >= F.col("emptied_at")))
-    tables = spark.read.parquet(f"{store}/tables")
-    last = tables.agg(F.max("batch_id").alias("b"))
-    existing = tables.join(last, tables["batch_id"] == last["b"], "left_semi").select("sink_table")
     applied = dims.apply_dim_changes(kept.drop("emptied_at"))
-    live = applied.join(existing, "sink_table", "left_semi")
-    return live.select("sink_table", F.md5("row_key").alias("row_key"), F.col("row_key").alias("key_value"),
-                       "col", "value")
+    return applied.select("sink_table", F.md5("row_key").alias("row_key"), F.col("row_key").alias("key_value"), "col", "value")
 
 
 def fact_routing_writer(topic: str, rules_path: str):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 import pytest
 
-from shoplayer.operators import accounts, identity, journeys
+from shoplayer.operators import accounts, identity, journeys, related
 from shoplayer.streaming.sources import CHANGE_SCHEMA
 
 START = 1_772_380_800_000  # 2026-03-02 00:00 at UTC+08:00
@@ -88,3 +89,24 @@ def test_each_disagreement_of_an_order_is_found(spark):
     got = {(r["order_id"], r["issue"], r["order_amount"] is None) for r in accounts.order_issues(spark.createDataFrame(log + log, CHANGE_SCHEMA)).collect()}
     assert got == {("lines", "lines", False), ("unpaid", "payment", False), ("early", "payment", False),
                    ("gone", "no_order", True), ("refund", "refund", False)}
+
+
+@pytest.mark.parametrize("block,batch", [(1000, 10_000), (7, 50)])
+def test_related_products_match_all_pairs(spark, block, batch):
+    rng = random.Random(3)
+    seen = {f"s{k}": {f"m{rng.randrange(60)}" for _ in range(rng.choice((1, 5, 30)))} | ({"everything"} if k else set()) for k in range(40)}
+    seen["alone"] = {"once"}
+    rows = [(sku, mid) for sku, mids in seen.items() for mid in mids]
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(batch))
+    try:
+        got = {(r["sku_id"], r["rank"]): (r["related_sku_id"], r["common_devices"], r["similarity"])
+               for r in related.related_products(spark.createDataFrame(rows, "sku_id string, mid string"), 10, block).collect()}
+    finally:
+        spark.conf.set(name, before)
+    want = {}
+    for sku, mids in seen.items():
+        others = sorted((-len(mids & more) / len(mids | more), other, len(mids & more)) for other, more in seen.items() if other != sku and mids & more)
+        want |= {(sku, k + 1): (other, n, -alike) for k, (alike, other, n) in enumerate(others[:10])}
+    assert got == want

@@ -6,6 +6,7 @@ import json
 
 import pytest
 
+from shoplayer.sources.catalog import all_cells
 from shoplayer.sources.topics import read_topic
 from shoplayer.streaming import sinks, upserts
 from shoplayer.streaming.sources import CHANGE_SCHEMA, LOG_SCHEMA, file_stream, first_arrivals
@@ -63,6 +64,20 @@ def test_fact_replayed_in_a_later_batch_is_routed_once(plain, tmp_path):
     assert [(r["seq"], r["data"]) for r in rows] == [(1, {"id": "3"})]
 
 
+def test_dimension_tables_come_and_go_with_their_rules(plain, tmp_path):
+    rule = lambda seq, op, table: change(seq, "table_process_dim", op, *[None if op == "d" else {
+        "source_table": table, "sink_table": f"dim_{table}", "sink_row_key": "id"}, {"source_table": table, "sink_table": f"dim_{table}"} if op == "d" else None],
+        db="shop_config", ts_ms=1_772_300_000_000 + seq)
+    name = lambda seq, table, text: change(seq, table, "u", {"id": "1", "name": text}, {"id": "1"})
+    feed(plain, tmp_path, upserts.dim_upkeep_writer(f"{tmp_path}/store", "stream_dims_test"),
+         [rule(1, "c", "a"), rule(2, "c", "b"), rule(3, "c", "empty"), name(4, "a", "old"), name(5, "b", "kept")], [name(6, "a", "new")])
+    cells = lambda: {(r["sink_table"], r["key_value"], r["col"]): r["value"] for r in all_cells(plain, "stream_dims_test").collect()}
+    assert cells() == {("dim_a", "1", "id"): "1", ("dim_a", "1", "name"): "new", ("dim_b", "1", "id"): "1", ("dim_b", "1", "name"): "kept"}
+    assert plain.table("stream_dims_test.dim_empty").count() == 0
+    upserts.dim_upkeep_writer(f"{tmp_path}/store", "stream_dims_test")(plain.createDataFrame([rule(7, "d", "a")], CHANGE_SCHEMA), 2)
+    assert sorted(t.name for t in plain.catalog.listTables("stream_dims_test")) == ["dim_b", "dim_empty"]
+
+
 def test_log_split_repairs_devices_known_from_earlier_batches(plain, tmp_path):
     import datetime as dt
 
