@@ -43,6 +43,15 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     raise ValueError("the stored rows have no positions")
 
 
+def with_own_places(rows: DataFrame, place: str = "place") -> DataFrame:
+    """Rows equal in ``place``, a hash of identifier and text, get places of their own by ``ROW``; all others keep theirs."""
+    repeated = stored(rows.groupBy(place).agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-rows")
+    if repeated.isEmpty():
+        return rows
+    own = F.when(F.col("copies").isNotNull(), F.xxhash64(place, ROW)).otherwise(F.col(place))
+    return stored(rows.join(repeated, place, "left").withColumn(place, own).drop("copies"), "own-places")
+
+
 #: Words of 64 bits in the largest filter; it is broadcast, so this bounds its size.
 FILTER_WORDS = 1 << 20
 MAYBE = "__maybe"

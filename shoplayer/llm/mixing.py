@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import ROW, stored, with_row_key
+from shoplayer.llm.common import ROW, stored, with_own_places, with_row_key
 
 #: Documents in one step of the running sum, on average.
 STEP_ROWS = 1000
@@ -53,10 +53,12 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, max_epochs: int = 3,
     a document of its target.  ``quality`` (``doc_id``, ``weight`` > 0) makes a document
     that much likelier in the part drawn; others weigh 1.  Null texts have no
     words, null sources form one source, ties in the keys go by row, and the
-    draw depends only on identifier, text and ``seed``.
+    draw depends only on identifier, text and ``seed``, and for repeated rows on
+    their position, so that copies are drawn one by one.
     """
-    rows = with_row_key(docs).select(ROW, "doc_id", "source", word_count("text").alias("size"),
-                                     F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw"))
+    rows = stored(with_row_key(docs).select(ROW, "doc_id", "source", word_count("text").alias("size"),
+                                            F.xxhash64("doc_id", "text", F.lit(seed)).alias("draw")), "sizes")
+    rows = with_own_places(rows, "draw")
     if quality is not None:
         rows = rows.join(quality.groupBy("doc_id").agg(F.avg("weight").alias("quality")), "doc_id", "left")
     else:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import ROW, stored, with_row_key
+from shoplayer.llm.common import ROW, stored, with_own_places, with_row_key
 from shoplayer.session import new_run_dir
 
 SLOTS = 4096
@@ -41,15 +41,6 @@ def assign_slots(sizes: DataFrame, shards: int, previous: DataFrame | None = Non
     return whole.where("full is not null").select(F.inline(F.expr(fold)))
 
 
-def with_own_places(rows: DataFrame) -> DataFrame:
-    """Rows equal in ``place``, copies under one identifier, get places of their own; all others keep theirs."""
-    repeated = stored(rows.groupBy("place").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-rows")
-    if repeated.isEmpty():
-        return rows
-    own = F.when(F.col("copies").isNotNull(), F.xxhash64("place", ROW)).otherwise(F.col("place"))
-    return stored(rows.join(repeated, "place", "left").withColumn("place", own).drop("copies"), "shard-rows")
-
-
 def shard(docs: DataFrame, shards: int = 16, slots: int = SLOTS, map_dir: str | None = None) -> DataFrame:
     """One row per document: ``ROW``, ``doc_id``, ``size``, ``text_crc32``, ``virtual_slot``, ``shard``, ``slot``, ``version``.
 

@@ -1,8 +1,10 @@
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from corpus import SCHEMA, prose
+from shoplayer.llm.common import with_own_places, with_row_key
 from shoplayer.llm.mixing import labelled_quality, mix, mixed_documents
 
 
@@ -69,3 +71,13 @@ def test_odd_rows(spark, odd, none):
     assert mixed.columns == odd.columns
     assert mixed.count() == sum(r.epochs for r in mix(odd, labelled_quality(labels)).collect())
     assert mix(none).count() == mixed_documents(none, labels).count() == 0
+
+
+def test_copies_of_one_row_are_drawn_one_by_one(spark, tmp_path):
+    rows = [(1, "a a", "x")] * 3000 + [(k, "b b", "y") for k in range(2, 1002)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    draws = with_own_places(with_row_key(docs).withColumn("draw", F.xxhash64("doc_id", "text")), "draw")
+    assert draws.select("draw").distinct().count() == 4000
+    taken = mix(docs).groupBy("source").agg(F.sum("taken").alias("taken"), F.max("target").alias("target")).collect()
+    assert len(taken) == 2 and all(abs(r["taken"] - r["target"]) <= 1 for r in taken)
