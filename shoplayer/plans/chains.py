@@ -29,10 +29,14 @@ PROVINCE_SCHEMA = ("stt string, edt string, cur_date string, province_id string,
 
 # Click log to traffic summary ------------------------------------------------------
 
-def ingest_log(spark: SparkSession, log_dir: str, raw_topic: str, checkpoint: str,
-               name_filter: str | None = None) -> None:
-    """Stage 1: forward arriving log files to the raw log topic (checkpointed)."""
-    source = file_stream(spark, log_dir, LOG_SCHEMA, name_filter=name_filter)
+def ingest_log(spark: SparkSession, log: str, raw_topic: str, checkpoint: str) -> None:
+    """Stage 1: forward the log's files to the raw log topic (checkpointed).
+
+    ``log`` is one file or a folder of files.  It is passed on as a pattern, as
+    a stream takes a plain path for a folder.
+    """
+    folder, name = log.rstrip("/").rsplit("/", 1)
+    source = file_stream(spark, f"{folder}/{{{name}}}", LOG_SCHEMA)
     upserts.start_log_ingest(source, raw_topic, checkpoint).awaitTermination()
 
 
@@ -67,8 +71,8 @@ def page_views_from_topic(spark: SparkSession, topics: str) -> DataFrame:
 def traffic_summary_chain(spark: SparkSession, base: str) -> DataFrame:
     """Raw log topic, log job topics, traffic summary; returns the serving table."""
     run = new_run_dir(spark, "traffic-chain")
-    ingest_log(spark, base, f"{run}/raw_log", f"{run}/ingest_checkpoint", name_filter="app_log.parquet")
-    run_log_job(spark, spark.read.parquet(f"{run}/raw_log"), f"{run}/log_topics")
+    ingest_log(spark, f"{base}/app_log.parquet", f"{run}/raw_log", f"{run}/ingest_checkpoint")
+    run_log_job(spark, spark.read.schema(LOG_SCHEMA).parquet(f"{run}/raw_log"), f"{run}/log_topics")
     summary = windows.traffic_window(page_views_from_topic(spark, f"{run}/log_topics"))
     write_serving(summary, f"{run}/serving", batch_id=0)
     return read_serving(spark, f"{run}/serving", TRAFFIC_SCHEMA)

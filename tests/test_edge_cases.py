@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shoplayer.functions.keys import add_storage_keys
 from shoplayer.operators import cart, dims, html, moderation, trade, traffic, windows
 from shoplayer.operators.calendar import day_spine, missing_days
+from shoplayer.plans import chains
 from shoplayer.plans.ods_jobs import archive_buckets
 from shoplayer.plans.traffic_jobs import repaired_page_views
 from shoplayer.sources import applog, changelog
@@ -325,3 +326,12 @@ def test_the_repaired_flag_reaches_every_branch(spark, common):
 def test_amounts_beyond_the_column_are_no_amounts(spark):
     rows = spark.createDataFrame([("99999999999999", "99999999999999"), ("2", "1.50")], "q string, p string")
     assert [str(r.a) for r in rows.select(changelog.line_product(F.col("q"), F.col("p")).alias("a")).collect()] == ["None", "3.00"]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_traffic_summary_reads_a_log_of_any_number_of_files(spark, tmp_path, files):
+    page = {"page_id": "home", "during_time": 5}
+    lines = [rec(f"m{k}", DAY0 + k, is_new="1", page=page) for k in range(9)] + ["{bad", None]
+    log(spark, lines).repartition(files).write.parquet(f"{tmp_path}/app_log.parquet")
+    got = chains.traffic_summary_chain(spark, str(tmp_path)).collect()
+    assert [(r["uv_ct"], r["pv_ct"], r["dur_sum"]) for r in got] == [(9, 9, 45)]
