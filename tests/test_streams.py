@@ -93,3 +93,14 @@ def test_log_split_repairs_devices_known_from_earlier_batches(plain, tmp_path):
     assert [json.loads(r["value"]) for r in rows] == [
         {"common": {"mid": "m", "is_new": flag, "zone": 8}, "page": {"page_id": "home", "refer": "ad"},
          "ts": 1_772_400_000_000 + k * day, "extra": [1, 2]} for k, flag in enumerate("10")]
+
+
+def test_archive_writes_a_folder_once_and_keeps_empty_lines(plain, tmp_path):
+    # Log lines made up for this test.
+    lines = [(f"{k % 2}.log", None, line) for k in range(40) for line in ('{"ts":1772400000}', "")]
+    plain.createDataFrame(lines, LOG_SCHEMA).repartition(8).write.parquet(f"{tmp_path}/src")
+    source = file_stream(plain, f"{tmp_path}/src", LOG_SCHEMA)
+    upserts.start_raw_archive(source, f"{tmp_path}/archive", f"{tmp_path}/checkpoint").awaitTermination()
+    assert len(list(tmp_path.glob("archive/*/*/*.txt"))) == 4
+    back = upserts.read_raw_archive(plain, f"{tmp_path}/archive").collect()
+    assert sorted((r["file_name"], r["line"]) for r in back) == sorted((name, line) for name, _, line in lines)
