@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from zlib import crc32
@@ -24,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import stored
+from shoplayer.llm.common import one_time_shuffles, stored
 from shoplayer.llm.toxicity import remainder
 
 #: The end of a text counts as a word; no other word has white space.
@@ -40,8 +39,6 @@ SCORED, LEARNT, MOVES = -2, -1, -1
 #: Each word is taken to have been seen so many times more, from any state.
 PRIOR = 0.3
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def tokens(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case."""
@@ -165,17 +162,6 @@ def coded(docs: DataFrame, learn: Column, parts: int) -> DataFrame:
     return rows.mapInPandas(chunks, BLOCK)
 
 
-@contextmanager
-def one_time_shuffles(spark: SparkSession):
-    """Within it, shuffle files go once a table is written, so that rounds don't pile them up."""
-    before = spark.conf.get(CLEANUP, "false")
-    spark.conf.set(CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(CLEANUP, before)
-
-
 def by(frames: Iterator[pd.DataFrame], key: str) -> Iterator[tuple[int, Iterator]]:
     """Rows in groups of equal ``key``, one row at a time."""
     return groupby((row for frame in frames for row in frame.itertuples(index=False)), key=lambda row: getattr(row, key))

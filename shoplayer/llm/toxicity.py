@@ -2,14 +2,15 @@
 
 Words are embedded through hashed features (the word and its beginning), filters
 of several widths slide over the text, and each filter's maximum goes into a
-logistic output.  Training runs in numpy on a bounded sample of labelled
-documents; scores are then shifted so that one threshold fits every language.
+logistic output.  Every labelled document takes part in three passes: features are
+counted, tasks train on their own documents and their changes are averaged, and
+scores are shifted so that one threshold fits every language.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from zlib import crc32
 
 import numpy as np
@@ -17,9 +18,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Feature hashes have this many bits.
-HASH_BITS = 22
+from shoplayer.llm.common import one_time_shuffles
+
+#: Feature hashes have this many bits, which bounds the model's size whatever the corpus.
+HASH_BITS = 20
 WIDTHS = (1, 2, 3)
+FILTERS = 4  # of each width
+SIZE = 6  # of an embedding
 THRESHOLD = 0.7
 BLANK = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 #: Common words that tell a text's language; anything else counts as the first.
@@ -49,133 +54,107 @@ def language(hashes: np.ndarray) -> int:
     return int(np.bincount(LANGUAGE_OF[hashes[:, 0]], minlength=len(LANGUAGES))[:len(LANGUAGES)].argmax())
 
 
+#: For each position of each filter: its filter, and how far it lies from the filter's start.
+OWNER = np.concatenate([np.tile(np.arange(FILTERS), w) + k * FILTERS for k, w in enumerate(WIDTHS)])
+OFFSET = np.concatenate([np.repeat(np.arange(w), FILTERS) for w in WIDTHS])
+
+
 @dataclass
 class Model:
-    """``known`` holds the hashes that have an embedding; row 0 of ``embedding`` stands for all others."""
+    """``embedding`` has a row for each feature hash; ``own`` is what a document of each class adds to its features' first number.
+
+    Leaving out ``own`` scores a labelled document as if its label had not been counted.
+    """
 
-    known: np.ndarray
     embedding: np.ndarray
+    own: np.ndarray
     filters: np.ndarray  # embedding size x (positions of all filters)
     bias: np.ndarray
     out: np.ndarray
-    base: float
+    base: np.ndarray
     thresholds: np.ndarray
-
-    def __post_init__(self) -> None:
-        self.n = len(self.bias) // len(WIDTHS)
-
-    def rows(self, hashes: np.ndarray) -> np.ndarray:
-        """Embedding rows of a text's features, with room for the widest filter at the end."""
-        at = np.searchsorted(self.known, hashes)
-        at[at == len(self.known)] = 0
-        found = np.where(self.known[at] == hashes, at + 1, 0) if len(self.known) else np.zeros_like(at)
-        return np.vstack([found, np.zeros((max(WIDTHS), 2), dtype=found.dtype)])
-
-    def pooled(self, rows: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's maximum over the text and where it lies."""
-        moved = projected[rows[:, 0]] + projected[rows[:, 1]]
-        size, tops, places, column = len(rows) - max(WIDTHS) + 1, [], [], 0
+    toxic_share: float
+
+    def pooled(self, hashes: np.ndarray, toxic: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each filter's maximum over the text, where it lies, and the embedded words with room for the widest filter."""
+        size = len(hashes) + 1
+        words = np.zeros((size + max(WIDTHS) - 1, SIZE), dtype=np.float32)
+        words[:len(hashes)] = self.embedding[hashes[:, 0]] + self.embedding[hashes[:, 1]]
+        if toxic is not None:
+            words[:len(hashes), 0] -= self.own[toxic][hashes].sum(axis=1)
+        moved = words @ self.filters
+        tops, places, column = [], [], 0
         for width in WIDTHS:
-            total = sum(moved[k:k + size, column + k * self.n:column + (k + 1) * self.n] for k in range(width))
+            total = sum(moved[k:k + size, column + k * FILTERS:column + (k + 1) * FILTERS] for k in range(width))
             where = total.argmax(axis=0)
-            tops.append(total[where, np.arange(self.n)])
+            tops.append(total[where, np.arange(FILTERS)])
             places.append(where)
-            column += width * self.n
-        return np.concatenate(tops) + self.bias, np.concatenate(places)
-
-    def logit(self, rows: np.ndarray, projected: np.ndarray) -> float:
-        return float(np.maximum(self.pooled(rows, projected)[0], 0) @ self.out + self.base)
+            column += width * FILTERS
+        return np.concatenate(tops) + self.bias, np.concatenate(places), words
 
-    def scorer(self):
-        """A function from text to a score from 0 to 1."""
-        projected = (self.embedding @ self.filters).astype(np.float32)
-        index = np.zeros(1 << HASH_BITS, dtype=np.int32)
-        index[self.known] = np.arange(1, len(self.known) + 1)
-        pad = np.zeros((max(WIDTHS), 2), dtype=np.int32)
-        goal = np.log(THRESHOLD / (1 - THRESHOLD))
+    def logit(self, hashes: np.ndarray, toxic: int | None = None) -> float:
+        return float(np.maximum(self.pooled(hashes, toxic)[0], 0) @ self.out + self.base[0])
 
-        def score(text: str | None) -> float:
-            hashes = features(words_of(text))
-            raw = self.logit(np.vstack([index[hashes], pad]), projected) - self.thresholds[language(hashes)] + goal
-            return float(1 / (1 + np.exp(-np.clip(raw, -50, 50))))
+    def score(self, text: str | None) -> float:
+        """From 0 to 1."""
+        hashes = features(words_of(text))
+        raw = self.logit(hashes) - self.thresholds[language(hashes)] + np.log(THRESHOLD / (1 - THRESHOLD))
+        return float(1 / (1 + np.exp(-np.clip(raw, -50, 50))))
 
-        return score
+    def dense(self) -> list[np.ndarray]:
+        return [self.filters, self.bias, self.out, self.base]
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, size: int = 6, n_filters: int = 4, epochs: int = 6,
-        rate: float = 0.05, seed: int = 5) -> Model:
-    """Train on the feature hashes of texts.  Without both classes the model calls nothing toxic."""
+def first_model(total: np.ndarray, hits: np.ndarray, documents: int, toxic: int, seed: int = 5) -> Model:
+    """Embeddings start from how often toxic texts have a feature (``hits`` of ``total`` documents)."""
     rng = np.random.default_rng(seed)
-    apart = rng.random(len(texts)) < 0.3  # for the thresholds
-    seen = np.concatenate([np.unique(t) for t, a in zip(texts, apart) if not a] or [np.zeros(0, np.uint32)])
-    bad = np.concatenate([np.unique(t) for t, a, y in zip(texts, apart, toxic) if y and not a] or [np.zeros(0, np.uint32)])
-    total, hits = np.bincount(seen, minlength=1 << HASH_BITS), np.bincount(bad, minlength=1 << HASH_BITS)
-    known = np.flatnonzero(total > 1).astype(np.uint32)
-    share = min(max(float(toxic[~apart].mean()) if (~apart).any() else 0.0, 0.01), 0.99)
-    odds = (hits[known] + 4 * share) / (total[known] - hits[known] + 4 * (1 - share)) * (1 - share) / share
-    embedding = np.vstack([np.zeros(size), rng.normal(0, 0.05, (len(known), size))])
-    embedding[1:, 0] = np.log(odds)  # starts from how often toxic texts have the feature
-    filters = rng.normal(0, 0.2, (size, sum(WIDTHS) * n_filters))
-    filters[0, :n_filters] = 1.0
-    model = Model(known, embedding, filters, np.zeros(len(WIDTHS) * n_filters), np.full(len(WIDTHS) * n_filters, 0.1), -2.0,
-                  np.full(len(LANGUAGES), 1e9))
-    if not toxic.any() or toxic.all():
-        return model
-    rows = [model.rows(t) for t in texts]
-    starts = np.concatenate([np.full(n_filters, sum(WIDTHS[:k]) * n_filters) for k in range(len(WIDTHS))]) + np.tile(np.arange(n_filters), len(WIDTHS))
-    widths = np.repeat(WIDTHS, n_filters)
-    learned = [embedding, filters, model.bias, model.out]
-    speed = [np.full_like(x, 1e-2) for x in learned]
-    train = np.flatnonzero(~apart)
+    share = min(max(toxic / max(documents, 1), 0.001), 0.999)
+
+    def odds(total: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        known = np.log((hits + 4 * share) / (total - hits + 4 * (1 - share)) * (1 - share) / share)
+        return np.where(total > 0, known, 0).astype(np.float32)
+
+    embedding = rng.normal(0, 0.05, (len(total), SIZE)).astype(np.float32) * (total > 1)[:, None]
+    embedding[:, 0] = odds(total, hits)
+    own = np.stack([embedding[:, 0] - odds(np.maximum(total - 1, 0), np.clip(hits - y, 0, np.maximum(total - 1, 0))) for y in (0, 1)])
+    filters = rng.normal(0, 0.2, (SIZE, len(OWNER)))
+    filters[0, :FILTERS] = 1.0
+    n = len(WIDTHS) * FILTERS
+    return Model(embedding, own, filters.astype(np.float32), np.zeros(n), np.full(n, 0.1), np.array([-2.0]), np.full(len(LANGUAGES), 1e9), share)
+
+
+def descend(model: Model, texts: list[np.ndarray], toxic: np.ndarray, speed: list[np.ndarray], epochs: int, rate: float = 0.05) -> None:
+    """Gradient steps over small batches, in place; both classes weigh the same.  ``speed`` holds the squared steps so far."""
+    rng = np.random.default_rng(len(texts))
+    weight = 0.5 / np.where(toxic == 1, model.toxic_share, 1 - model.toxic_share)
     for _ in range(epochs):
-        for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            projected = embedding @ filters
-            steps = [np.zeros_like(x) for x in learned[1:]]
-            touched, moves, base = [], [], 0.0
+        for batch in np.array_split(rng.permutation(len(texts)), max(1, len(texts) // 32)):
+            steps, touched, moves = [np.zeros(x.shape) for x in model.dense()], [], []
             for k in batch:
-                tops, places = model.pooled(rows[k], projected)
+                tops, places, words = model.pooled(texts[k], toxic[k])
                 active = np.maximum(tops, 0)
-                error = 1 / (1 + np.exp(-np.clip(active @ model.out + model.base, -50, 50))) - toxic[k]
-                steps[2] += error * active
-                base += error
+                error = weight[k] * (1 / (1 + np.exp(-np.clip(active @ model.out + model.base[0], -50, 50))) - toxic[k])
                 back = error * model.out * (tops > 0)
-                steps[1] += back
-                for f in np.flatnonzero(back):
-                    for j in range(widths[f]):
-                        column, at = starts[f] + j * n_filters, rows[k][places[f] + j]
-                        steps[0][:, column] += back[f] * embedding[at].sum(axis=0)
-                        touched.extend(at)
-                        moves.extend([back[f] * filters[:, column]] * 2)
-            for x, g, s in zip(learned[1:], steps, speed[1:]):
+                at, each = places[OWNER] + OFFSET, back[OWNER]
+                for step, x in zip(steps, (words[at].T * each, back, error * active, error)):
+                    step += x
+                real = (at < len(texts[k])) & (each != 0)
+                touched.append(texts[k][at[real]].ravel())
+                moves.append(np.repeat((model.filters * each).T[real], 2, axis=0))
+            for x, g, s in zip(model.dense(), steps, speed[1:]):
                 g = g / len(batch)
                 s += g * g
-                x -= rate * g / np.sqrt(s)
-            model.base -= rate * base / len(batch)
-            if touched:
-                at, place = np.unique(touched, return_inverse=True)
-                g = np.zeros((len(at), size))
-                np.add.at(g, place, np.array(moves) / len(batch))
-                g[at == 0] = 0
-                speed[0][at] += g * g
-                embedding[at] -= rate * g / np.sqrt(speed[0][at])
-    projected = embedding @ filters
-    raw = np.array([model.logit(r, projected) for r in rows])
-    spoken = np.array([language(t) for t in texts])
-    if toxic[apart].sum() < 10:
-        apart[:] = True
-    model.thresholds[:] = best_cut(raw[apart], toxic[apart])
-    for k in range(len(LANGUAGES)):
-        own = apart & (spoken == k)
-        if toxic[own].sum() >= 10 and (~toxic[own].astype(bool)).sum() >= 10:
-            model.thresholds[k] = best_cut(raw[own], toxic[own])
-    return model
+                x -= (rate * g / np.sqrt(s)).astype(x.dtype)
+            at, place = np.unique(np.concatenate(touched), return_inverse=True)
+            g = np.zeros((len(at), SIZE))
+            np.add.at(g, place, np.concatenate(moves) / len(batch))
+            speed[0][at] += g * g
+            model.embedding[at] -= rate * g / np.sqrt(speed[0][at])
 
 
-def best_cut(raw: np.ndarray, toxic: np.ndarray) -> float:
-    """The value that separates the classes with the fewest errors, in the middle of its gap."""
-    order = np.argsort(raw, kind="stable")
-    raw, toxic = raw[order], toxic[order]
-    errors = np.r_[0, np.cumsum(toxic)] + np.r_[np.cumsum((1 - toxic)[::-1])[::-1], 0]
+def best_cut(raw: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> float:
+    """The value that separates the classes with the fewest errors, in the middle of its gap; ``raw`` ascends, with counts of each class."""
+    errors = np.r_[0, np.cumsum(toxic)] + np.r_[np.cumsum(clean[::-1])[::-1], 0]
     best = np.flatnonzero(errors == errors.min())
     ends = np.r_[raw[0] - 1, raw, raw[-1] + 1]
     gaps = ends[best + 1] - ends[best]
@@ -183,26 +162,102 @@ def best_cut(raw: np.ndarray, toxic: np.ndarray) -> float:
     return float((ends[k] + ends[k + 1]) / 2)
 
 
-def train(docs: DataFrame, labels: DataFrame, learn: Column, sample: int = 6000) -> Model:
-    """Fit the classifier on at most ``sample`` labelled documents for which ``learn`` holds.
+def train(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int = 2) -> Model:
+    """Fit the classifier on all labelled documents for which ``learn`` holds.
 
-    Up to half of the sample is toxic.  The choice depends on the identifiers
-    only.  An identifier that is labelled or stored more than once counts once;
-    null identifiers and labels are left out.
+    An identifier that is labelled or stored more than once counts once; null
+    identifiers and labels are left out.  Without both classes the model calls
+    nothing toxic.
     """
-    known = labels.where("doc_id is not null and toxic is not null").where(learn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    order = F.xxhash64("doc_id")
-    half = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(sample // 2) for k in (0, 1)]
-    chosen = F.broadcast(half[0].unionByName(half[1]))
+    known = labels.where("doc_id is not null and toxic is not null").where(learn).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    rows = docs.select("doc_id", "text").join(known, "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")) \
+        .sortWithinPartitions("doc_id").select("toxic", "text")
+    with one_time_shuffles(docs.sparkSession):
+        model = counted(rows)
+        if model.toxic_share:
+            averaged(rows, model, epochs)
+            set_thresholds(rows, model)
+    return model
+
+
+def counted(rows: DataFrame) -> Model:
+    """The model that training starts from; its ``toxic_share`` is 0 if a class is missing."""
+    slots = 1 << HASH_BITS
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = np.zeros((2, slots + 1), dtype=np.int64)  # the last place counts documents
+        for frame in frames:
+            for toxic, text in zip(frame["toxic"], frame["text"]):
+                found[int(toxic > 0), np.append(np.unique(features(words_of(text))), slots)] += 1
+        at = np.flatnonzero(found.any(axis=0))
+        yield pd.DataFrame({"feature": at, "clean": found[0, at], "toxic": found[1, at]})
+
+    sums = rows.mapInPandas(count, "feature int, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    found = np.zeros((2, slots + 1), dtype=np.int64)
+    found[:, sums["feature"].to_numpy(dtype=np.int64)] = sums[["clean", "toxic"]].to_numpy(dtype=np.int64).T
+    clean, toxic = found[:, -1].tolist()
+    model = first_model(found[:, :-1].sum(axis=0), found[1, :-1], clean + toxic, toxic)
+    if not clean or not toxic:
+        model.toxic_share = 0.0
+    return model
 
-    @F.pandas_udf("binary")
-    def hashed(texts: pd.Series) -> pd.Series:
-        return pd.Series([features(words_of(x)).tobytes() for x in texts])
 
-    rows = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("features", hashed("text")).drop("text") \
-        .groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("features").alias("features"))
-    found = rows.select("features", "toxic").dropDuplicates(["features"]).toPandas().sort_values("features")
-    return fit([np.frombuffer(x, dtype=np.uint32).reshape(-1, 2) for x in found["features"]], found["toxic"].to_numpy(dtype=np.int64))
+def averaged(rows: DataFrame, model: Model, epochs: int) -> None:
+    """Train in every task on its own documents, and move each row of parameters by the mean change of the tasks that changed it."""
+    shared, slots, names = rows.sparkSession.sparkContext.broadcast(model), len(model.embedding), [f"m{k}" for k in range(SIZE)]
+
+    def flat(dense: list[np.ndarray]) -> np.ndarray:
+        """All other parameters as rows of the embedding's size."""
+        line = np.concatenate([x.ravel() for x in dense]).astype(float)
+        return np.append(line, np.zeros(-len(line) % SIZE)).reshape(-1, SIZE)
+
+    def trained(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        start = shared.value
+        own = replace(start, embedding=start.embedding.copy(), **{k: getattr(start, k).copy() for k in ("filters", "bias", "out", "base")})
+        speed = [np.full(x.shape, 1e-2, dtype=np.float32) for x in (own.embedding, *own.dense())]
+        seen = False
+        for frame in frames:
+            for first in range(0, len(frame), 2048):
+                some = frame.iloc[first:first + 2048]
+                descend(own, [features(words_of(x)) for x in some["text"]], (some["toxic"] > 0).to_numpy(dtype=np.int64), speed, epochs)
+                seen = True
+        if seen:
+            at = np.flatnonzero((own.embedding != start.embedding).any(axis=1))
+            dense = flat(own.dense()) - flat(start.dense())
+            moved = np.concatenate([own.embedding[at] - start.embedding[at], dense])
+            yield pd.DataFrame(moved, columns=names).assign(place=np.concatenate([at, slots + np.arange(len(dense))]))
+
+    changes = rows.mapInPandas(trained, ", ".join(f"{x} double" for x in names) + ", place int")
+    means = changes.groupBy("place").agg(*[F.avg(x).alias(x) for x in names]).toPandas().sort_values("place")
+    place, moved = means["place"].to_numpy(), means[names].to_numpy()
+    model.embedding[place[place < slots]] += moved[place < slots].astype(np.float32)
+    line, used = moved[place >= slots].ravel(), 0
+    for x in model.dense():
+        x += line[used:used + x.size].reshape(x.shape).astype(x.dtype)
+        used += x.size
+
+
+def set_thresholds(rows: DataFrame, model: Model) -> None:
+    """Find the best cut for each language over all documents, from their numbers at each hundredth of a score."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            toxic, texts = (frame["toxic"] > 0).astype(int), [features(words_of(x)) for x in frame["text"]]
+            yield pd.DataFrame({"spoken": [language(x) for x in texts], "toxic": toxic.to_numpy(),
+                                "raw": [round(100 * shared.value.logit(x, y)) for x, y in zip(texts, toxic)]})
+
+    found = rows.mapInPandas(scored, "spoken int, toxic int, raw long").groupBy("spoken", "raw") \
+        .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+
+    def cut(some: pd.DataFrame) -> float:
+        some = some.groupby("raw")[["clean", "toxic"]].sum().sort_index()
+        return best_cut(some.index.to_numpy() / 100, some["clean"].to_numpy(), some["toxic"].to_numpy())
+
+    model.thresholds[:] = cut(found)
+    for spoken, some in found.groupby("spoken"):
+        if some["toxic"].sum() >= 10 and some["clean"].sum() >= 10:
+            model.thresholds[spoken] = cut(some)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
@@ -214,9 +269,8 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 
     @F.pandas_udf("double")
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        score = shared.value.scorer()
         for texts in batches:
-            yield pd.Series([score(x) for x in texts], dtype="float64")
+            yield pd.Series([shared.value.score(x) for x in texts], dtype="float64")
 
     return docs.withColumn("toxicity", scored("text"))
 

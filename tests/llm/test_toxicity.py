@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpus import SCHEMA, prose
@@ -28,6 +29,16 @@ def test_held_out_documents_are_told_apart(spark):
     assert left.where(F.col("doc_id") % 8 != 0).count() > 0.98 * 1312
 
 
+def test_every_labelled_document_counts(spark):
+    order = F.row_number().over(Window.orderBy(F.xxhash64("doc_id")))
+    docs = spark.range(6600).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic"))
+    insult = F.when(order <= 6200, INSULTS[0]).otherwise(INSULTS[1])  # the second one is rare
+    docs = docs.withColumn("text", F.concat_ws(" ", F.lit("some plain words"), F.when(F.col("toxic") == 1, insult), F.lit("and more of them")))
+    model = train(docs.drop("toxic"), docs.drop("text"), F.lit(True))
+    texts = spark.createDataFrame([(f"more words and {x} of them",) for x in INSULTS[:2] + ["plain"]], "text string")
+    assert [r.toxicity >= THRESHOLD for r in score_toxicity(texts, model).collect()] == [True, True, False]
+
+
 def test_odd_rows(spark, odd, none):
     labels = spark.createDataFrame([(3, 1, 1), (4, 0, 0), (None, 0, 1)], "doc_id long, quality int, toxic int")
     for known in (labels, labels.limit(0)):
