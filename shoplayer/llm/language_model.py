@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplayer.llm.common import one_time_shuffles, stored
+from shoplayer.llm.common import large_rows, one_time_shuffles, stored
 from shoplayer.llm.toxicity import remainder
 
 #: The end of a text counts as a word; no other word has white space.
@@ -322,9 +322,10 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
     with one_time_shuffles(docs.sparkSession):
         rows = stored(coded(docs, learn, min(MOST_PARTS, max(8, docs.rdd.getNumPartitions()))), "coded-texts")
         texts = rows.where("part < 0")
-        numbered = stored(vocabulary(rows.where("part >= 0"), n_states), "vocabulary")
-        numbers = numbered.where("chunk >= 0")
-        states, model = train_states(numbers, texts.where(F.col("part") == LEARNT), numbered.where("chunk < 0"), n_states, rounds)
+        with large_rows(docs.sparkSession):
+            numbered = stored(vocabulary(rows.where("part >= 0"), n_states), "vocabulary")
+            numbers = numbered.where("chunk >= 0")
+            states, model = train_states(numbers, texts.where(F.col("part") == LEARNT), numbered.where("chunk < 0"), n_states, rounds)
     start, step, weight, train_tokens, total = states.start, states.step, model.weight, model.tokens, model.tokens + model.words + 1
 
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
