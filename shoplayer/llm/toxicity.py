@@ -180,6 +180,20 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, epochs: int = 2) ->
     return model
 
 
+def fetched(table: DataFrame) -> Iterator[list[np.ndarray]]:
+    """The columns of a table of numbers without nulls, some thousand rows at a time.
+
+    Each column travels as one value, as a row object for each of a million features would fill the driver.
+    """
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({name: [frame[name].to_numpy().tobytes()] for name in frame})
+
+    kinds = [{"int": "<i4", "bigint": "<i8", "double": "<f8"}[kind] for _, kind in table.dtypes]
+    for row in table.mapInPandas(pack, ", ".join(f"{name} binary" for name in table.columns)).collect():
+        yield [np.frombuffer(data, dtype=kind) for data, kind in zip(row, kinds)]
+
+
 def counted(rows: DataFrame) -> Model:
     """The model that training starts from; its ``toxic_share`` is 0 if a class is missing."""
     slots = 1 << HASH_BITS
@@ -192,9 +206,10 @@ def counted(rows: DataFrame) -> Model:
         at = np.flatnonzero(found.any(axis=0))
         yield pd.DataFrame({"feature": at, "clean": found[0, at], "toxic": found[1, at]})
 
-    sums = rows.mapInPandas(count, "feature int, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    sums = rows.mapInPandas(count, "feature int, clean long, toxic long").groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     found = np.zeros((2, slots + 1), dtype=np.int64)
-    found[:, sums["feature"].to_numpy(dtype=np.int64)] = sums[["clean", "toxic"]].to_numpy(dtype=np.int64).T
+    for feature, *numbers in fetched(sums):
+        found[:, feature] = numbers
     clean, toxic = found[:, -1].tolist()
     model = first_model(found[:, :-1].sum(axis=0), found[1, :-1], clean + toxic, toxic)
     if not clean or not toxic:
@@ -228,10 +243,13 @@ def averaged(rows: DataFrame, model: Model, epochs: int) -> None:
             yield pd.DataFrame(moved, columns=names).assign(place=np.concatenate([at, slots + np.arange(len(dense))]))
 
     changes = rows.mapInPandas(trained, ", ".join(f"{x} double" for x in names) + ", place int")
-    means = changes.groupBy("place").agg(*[F.avg(x).alias(x) for x in names]).toPandas().sort_values("place")
-    place, moved = means["place"].to_numpy(), means[names].to_numpy()
-    model.embedding[place[place < slots]] += moved[place < slots].astype(np.float32)
-    line, used = moved[place >= slots].ravel(), 0
+    dense = np.zeros_like(flat(model.dense()))
+    for place, *moved in fetched(changes.groupBy("place").agg(*[F.avg(x).alias(x) for x in names])):
+        embedded, moved = place < slots, np.stack(moved, axis=1)
+        model.embedding[place[embedded]] += moved[embedded].astype(np.float32)
+        dense[place[~embedded] - slots] = moved[~embedded]
+    shared.destroy()
+    line, used = dense.ravel(), 0
     for x in model.dense():
         x += line[used:used + x.size].reshape(x.shape).astype(x.dtype)
         used += x.size
@@ -249,6 +267,7 @@ def set_thresholds(rows: DataFrame, model: Model) -> None:
 
     found = rows.mapInPandas(scored, "spoken int, toxic int, raw long").groupBy("spoken", "raw") \
         .agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+    shared.destroy()
 
     def cut(some: pd.DataFrame) -> float:
         some = some.groupby("raw")[["clean", "toxic"]].sum().sort_index()

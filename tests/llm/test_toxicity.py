@@ -1,10 +1,12 @@
 import random
+import tracemalloc
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from corpus import SCHEMA, prose
-from shoplayer.llm.toxicity import THRESHOLD, drop_toxic, remainder, score_toxicity, train
+from shoplayer.llm.common import setting
+from shoplayer.llm.toxicity import THRESHOLD, counted, drop_toxic, remainder, score_toxicity, train
 
 INSULTS = [f"vile{k}" for k in "abcdefgh"]  # stand-ins for insults
 
@@ -39,6 +41,19 @@ def test_every_labelled_document_counts(spark):
     assert [r.toxicity >= THRESHOLD for r in score_toxicity(texts, model).collect()] == [True, True, False]
 
 
+def test_many_features_reach_the_driver_packed(spark):
+    """Whether or not the session sends data frames by Arrow."""
+    words = F.expr("transform(sequence(0, 999), k -> hex(xxhash64(id, k)))")
+    rows = spark.range(400).select((F.col("id") % 2).cast("int").alias("toxic"), F.concat_ws(" ", words).alias("text"))
+    with setting(spark, "spark.sql.execution.arrow.pyspark.enabled", "false"):
+        tracemalloc.start()
+        model = counted(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert (model.embedding[:, 0] != 0).sum() > 300_000
+    assert peak < 4 * (model.embedding.nbytes + model.own.nbytes)
+
+
 def test_odd_rows(spark, odd, none):
     labels = spark.createDataFrame([(3, 1, 1), (4, 0, 0), (None, 0, 1)], "doc_id long, quality int, toxic int")
     for known in (labels, labels.limit(0)):
