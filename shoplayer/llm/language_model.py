@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from zlib import crc32
 
 import numpy as np
@@ -55,11 +55,15 @@ class States:
 
 
 def expected_counts(states: States, classes: np.ndarray, sizes: np.ndarray, later: np.ndarray) -> np.ndarray:
-    """Expected starts, steps and emissions over stretches (rows of ``classes``, the first ``sizes`` of each)."""
+    """Expected starts, steps and emissions over stretches (rows of ``classes``, the first ``sizes`` of each).
+
+    Emissions are as many as symbols times states, so they are held once.
+    """
     n, width = classes.shape
     k = len(states.step)
     real = np.arange(width)[None, :] < sizes[:, None]
-    seen = np.where(real[:, :, None], states.emit.T[classes], 1.0)
+    seen = states.emit.T[classes]
+    seen[~real] = 1.0
     ahead, scale = np.empty((width, n, k)), np.empty((width, n, 1))
     now = states.start[later] * seen[:, 0]
     for t in range(width):
@@ -77,9 +81,13 @@ def expected_counts(states: States, classes: np.ndarray, sizes: np.ndarray, late
         behind = reach @ states.step.T
     both[0] *= behind
     starts = np.stack([both[0][later == 0].sum(axis=0), both[0][later == 1].sum(axis=0)])
-    flat, weight = classes.T.ravel(), both.reshape(-1, k) * real.T.reshape(-1, 1)
-    emits = np.stack([np.bincount(flat, weights=weight[:, s], minlength=states.emit.shape[1]) for s in range(k)])
-    return np.concatenate([starts.ravel(), (steps * states.step).ravel(), emits.ravel()])
+    both *= real.T[:, :, None]
+    flat, moves = classes.T.ravel(), np.concatenate([starts.ravel(), (steps * states.step).ravel()])
+    out = np.empty(len(moves) + states.emit.size)
+    out[:len(moves)] = moves
+    for s, emits in enumerate(out[len(moves):].reshape(k, -1)):
+        emits[:] = np.bincount(flat, weights=both[:, :, s].ravel(), minlength=len(emits))
+    return out
 
 
 def log_likelihoods(states: States, texts: list[np.ndarray]) -> np.ndarray:
@@ -250,7 +258,7 @@ def chunk_parts(rows: Iterator, weight: np.ndarray) -> tuple[list, np.ndarray, n
     texts, shares, counts, sizes = [], [], [], []
     for row in rows:
         if row.part < 0:
-            texts.append((row.doc_ids, np.split(unpacked(row.data).astype(np.int64), np.cumsum(np.frombuffer(row.n, dtype="<u4"))[:-1])))
+            texts.append((row.doc_ids, np.split(unpacked(row.data), np.cumsum(np.frombuffer(row.n, dtype="<u4"))[:-1])))
         else:
             counts.append(np.frombuffer(row.n, dtype="<i8"))
             shares.append(unpacked(row.data, "<f4").reshape(-1, len(weight)))
@@ -264,24 +272,27 @@ def train_states(numbers: DataFrame, texts: DataFrame, totals: DataFrame, k: int
     start, step = np.full((2, k), 1 / k), np.full((k, k), 0.1 / k) + 0.9 * np.eye(k)
     even = lambda x: (x + 0.1) / (x + 0.1).sum(axis=1, keepdims=True)
     for _ in range(rounds):
-        def gathered(frames: Iterator[pd.DataFrame], start=start, step=step, weight=model.weight) -> Iterator[pd.DataFrame]:
+        def counted(chunk: int, rows: Iterator, start=start, step=step, weight=model.weight) -> pd.DataFrame | None:
+            found, emit, _, sizes = chunk_parts(rows, weight)
+            if not found:
+                return None
+            states, sums = States(start, step, emit.T), 0
+            pieces = ((x[j:j + STRETCH], j > 0) for x in found[0][1] for j in range(0, len(x), STRETCH))
+            for some in batched(pieces, 4096):
+                lengths = np.array([len(x) for x, _ in some])
+                block = np.zeros((len(some), STRETCH), dtype=np.int64)
+                block[np.arange(STRETCH) < lengths[:, None]] = np.concatenate([x for x, _ in some])
+                sums += expected_counts(states, block, lengths, np.array([int(late) for _, late in some]))
+            moves, emits = np.split(sums, [(2 + k) * k])
+            ends = np.cumsum([size for _, size in sizes])[:-1]
+            return pd.DataFrame({"part": [MOVES, *[part for part, _ in sizes]], "chunk": chunk, "kind": 1,
+                                 "data": [moves.tobytes(), *[packed(rounded(x.copy())) for x in np.split(emits.reshape(k, -1).T, ends)]], "n": None})
+
+        def gathered(frames: Iterator[pd.DataFrame], counted=counted) -> Iterator[pd.DataFrame]:
             for chunk, rows in by(frames, "chunk"):
-                found, emit, _, sizes = chunk_parts(rows, weight)
-                if not found:
-                    continue
-                states, sums = States(start, step, emit.T), 0
-                pieces = [(x[j:j + STRETCH], j > 0) for x in found[0][1] for j in range(0, len(x), STRETCH)]
-                for j in range(0, len(pieces), 4096):
-                    some = pieces[j:j + 4096]
-                    lengths = np.array([len(x) for x, _ in some])
-                    block = np.zeros((len(some), STRETCH), dtype=np.int64)
-                    block[np.arange(STRETCH) < lengths[:, None]] = np.concatenate([x for x, _ in some])
-                    sums = sums + expected_counts(states, block, lengths, np.array([int(late) for _, late in some]))
-                moves, emits = np.split(sums, [(2 + k) * k])
-                emits = rounded(emits.reshape(k, -1).T.copy())
-                ends = np.cumsum([size for _, size in sizes])[:-1]
-                yield pd.DataFrame({"part": [MOVES, *[part for part, _ in sizes]], "chunk": chunk, "kind": 1,
-                                    "data": [moves.tobytes(), *[packed(x) for x in np.split(emits, ends)]], "n": None})
+                counts = counted(chunk, rows)  # all else that the chunk needs goes before the next one is read
+                if counts is not None:
+                    yield counts
 
         def summed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for part, rows in by(frames, "part"):
@@ -319,15 +330,6 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
     alone with one added to each.  Null and empty texts consist of their end
     only; repeated rows are learnt and scored each.
     """
-    with one_time_shuffles(docs.sparkSession):
-        rows = stored(coded(docs, learn, min(MOST_PARTS, max(8, docs.rdd.getNumPartitions()))), "coded-texts")
-        texts = rows.where("part < 0")
-        with large_rows(docs.sparkSession):
-            numbered = stored(vocabulary(rows.where("part >= 0"), n_states), "vocabulary")
-            numbers = numbered.where("chunk >= 0")
-            states, model = train_states(numbers, texts.where(F.col("part") == LEARNT), numbered.where("chunk < 0"), n_states, rounds)
-    start, step, weight, train_tokens, total = states.start, states.step, model.weight, model.tokens, model.tokens + model.words + 1
-
     def scored(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for _, rows in by(frames, "chunk"):
             found, emit, n, _ = chunk_parts(rows, weight)
@@ -338,8 +340,17 @@ def score_texts(docs: DataFrame, learn: Column, n_states: int = 6, rounds: int =
                 yield pd.DataFrame({"doc_id": pd.array([None if x is None or x != x else int(x) for x in doc_ids], dtype="Int64"), "n_tokens": [len(x) for x in places],
                                     "n_known": [int((n[x] > 0).sum()) for x in places], "train_tokens": train_tokens, "base_score": base, "score": base + lifted})
 
-    return with_texts(model, numbers, texts, n_states, counts=True).mapInPandas(
-        scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    with one_time_shuffles(docs.sparkSession):
+        rows = stored(coded(docs, learn, min(MOST_PARTS, max(8, docs.rdd.getNumPartitions()))), "coded-texts")
+        texts = rows.where("part < 0")
+        with large_rows(docs.sparkSession):
+            numbered = stored(vocabulary(rows.where("part >= 0"), n_states), "vocabulary")
+            numbers = numbered.where("chunk >= 0")
+            states, model = train_states(numbers, texts.where(F.col("part") == LEARNT), numbered.where("chunk < 0"), n_states, rounds)
+            start, step, weight, train_tokens, total = states.start, states.step, model.weight, model.tokens, model.tokens + model.words + 1
+            scores = with_texts(model, numbers, texts, n_states, counts=True).mapInPandas(
+                scored, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+            return stored(scores, "scores")
 
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:

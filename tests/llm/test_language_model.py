@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,15 @@ def test_expected_counts_weigh_all_paths():
     assert found == pytest.approx(np.concatenate([start.ravel(), step.ravel(), emit.ravel()]))
 
 
+def test_expected_counts_of_many_words_are_held_once():
+    states, texts = some_states(k=6, symbols=500_000), np.arange(640).reshape(10, 64)
+    tracemalloc.start()
+    expected_counts(states, texts, np.full(10, 64), np.zeros(10, dtype=np.int64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.5 * states.emit.nbytes
+
+
 def base(rows, learn):
     tokens = lambda t: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None]
     counts = Counter(x for k, t in rows if learn(k) for x in tokens(t))
